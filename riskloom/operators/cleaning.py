@@ -59,12 +59,17 @@ def map_flags(df: DataFrame, flags: tuple[str, ...] = LOANS.flags) -> DataFrame:
 
 
 def clean_exprs(df: DataFrame, schema: LoanSchema = LOANS) -> list[Column]:
-    """One cleaning expression per column of ``df``, in column order."""
+    """One cleaning expression per column of ``df``, in column order.
+
+    Flags that are already boolean pass through, so cleaning is idempotent.
+    """
     flag_set = set(schema.flags)
     out = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        if f.name in flag_set:
+        if f.name in flag_set and isinstance(f.dataType, T.BooleanType):
+            out.append(c)
+        elif f.name in flag_set:
             out.append(flag_value(c))
         elif _is_string(f):
             out.append(strip_lower(c))

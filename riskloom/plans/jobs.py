@@ -331,3 +331,246 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     sym = runs.where(F.col("model_name").isin(*curves.CLASS_WEIGHTED_MODELS)).select("run_id")
     margins = tables.staged_margins(spark, data_dir).join(sym, "run_id", "left_semi")
     return curves.early_stopping(curves.logloss_curve(margins, runs))
+
+
+# ---------------------------------------------------------------- models
+
+
+def _stored(spark: SparkSession, data_dir: str):
+    from riskloom.plans import storage
+
+    return storage.prepare_and_store(spark, data_dir)
+
+
+def _terms(spark: SparkSession, terms: list[tuple[str, float]]) -> DataFrame:
+    return spark.createDataFrame([(t, float(c)) for t, c in terms], "term string, coefficient double")
+
+
+def fit_lda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LDA coefficients (24 features, then the intercept) fitted on the prepared training rows."""
+    from riskloom.operators.models import linear
+
+    stored = _stored(spark, data_dir)
+    lm = linear.fit_lda(stored.train(), stored.features, LOANS.label)
+    return _terms(spark, lm.terms())
+
+
+def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalised-intercept logistic regression coefficients on the prepared training rows."""
+    from riskloom.operators.models import linear
+
+    stored = _stored(spark, data_dir)
+    lm = linear.fit_logistic(stored.train(), stored.features, LOANS.label, C=1e-4, class_weight={0: 1.0, 1: 7.0})
+    return _terms(spark, lm.terms())
+
+
+def _curve_table(spark: SparkSession, data_dir: str, name: str, values: list[float]) -> None:
+    from riskloom.session import job_root
+
+    rows = [(name, i + 1, float(v)) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, "curve string, round int, logloss double").write.mode("overwrite").parquet(
+        f"{job_root(spark, data_dir)}/curves/{name}"
+    )
+
+
+def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row scores of the class-balanced 50-tree forest."""
+    from riskloom.plans import training
+
+    out = training.fit_random_forest(_stored(spark, data_dir))
+    return out.test_scores.select(prep.ROW_ID, LOANS.label, "score")
+
+
+def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row scores of 100 rounds of second-order boosted trees; keeps the training loss curve."""
+    from riskloom.plans import training
+
+    out = training.fit_gradient_boosting(_stored(spark, data_dir))
+    _curve_table(spark, data_dir, "gradient_boosting_train_logloss", out.curves["train_logloss"])
+    return out.test_scores.select(prep.ROW_ID, LOANS.label, "score")
+
+
+def fit_symmetric_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row scores of symmetric boosted trees with early stopping; keeps the test loss curve."""
+    from riskloom.plans import training
+
+    out = training.fit_symmetric_boosting(_stored(spark, data_dir))
+    _curve_table(spark, data_dir, "symmetric_boosting_test_logloss", out.curves["test_logloss"])
+    return out.test_scores.select(prep.ROW_ID, LOANS.label, "score")
+
+
+def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of default of every prepared loan under the fitted LDA model."""
+    from riskloom.operators.models import linear
+
+    stored = _stored(spark, data_dir)
+    lm = linear.fit_lda(stored.train(), stored.features, LOANS.label)
+    return stored.rows.select(prep.ROW_ID, prep.SPLIT, lm.probability().alias("score"))
+
+
+def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every prepared loan at the default cut-off (score > 0.5)."""
+    scored = predict_proba(spark, data_dir)
+    return scored.select(prep.ROW_ID, "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
+
+
+def _train(spark: SparkSession, data_dir: str, family) -> DataFrame:
+    from riskloom.plans import training
+    from riskloom.session import job_root
+
+    stored = _stored(spark, data_dir)
+    return training.train_and_record(spark, stored, family, f"{job_root(spark, data_dir)}/tracker")
+
+
+def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, evaluate at 0.5 and record a class-weighted logistic regression run."""
+    from riskloom.plans import training
+
+    return _train(spark, data_dir, training.LOGISTIC)
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, evaluate at the Youden cut-off and record a balanced random forest run."""
+    from riskloom.plans import training
+
+    return _train(spark, data_dir, training.FOREST)
+
+
+def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, evaluate at the Youden cut-off and record a second-order boosting run."""
+    from riskloom.plans import training
+
+    return _train(spark, data_dir, training.PER_NODE_TREES)
+
+
+def train_lda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, evaluate at 0.5 and record a linear discriminant analysis run."""
+    from riskloom.plans import training
+
+    return _train(spark, data_dir, training.LDA)
+
+
+def train_symmetric_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit with early stopping, evaluate at the Youden cut-off and record a symmetric boosting run."""
+    from riskloom.plans import training
+
+    return _train(spark, data_dir, training.SYMMETRIC_TREES)
+
+
+def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare once and run all five training jobs on the same stored rows."""
+    from riskloom.plans import training
+    from riskloom.session import job_root
+
+    stored = _stored(spark, data_dir)
+    root = f"{job_root(spark, data_dir)}/tracker"
+    out = None
+    for family in training.FAMILIES:
+        row = training.train_and_record(spark, stored, family, root)
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the prepared rows partitioned by split and count what was written."""
+    stored = _stored(spark, data_dir)
+    return stored.rows.groupBy(prep.SPLIT, LOANS.label).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the written training and test rows back, features and label in one row."""
+    return _stored(spark, data_dir).rows
+
+
+def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a fitted LDA bundle, reload it and score the same raw test loans with both.
+
+    Raw rows are matched to kept test rows by a hash of their cleaned content,
+    so every spelling of a loan maps to the row it was deduplicated into.
+    """
+    from riskloom.operators.cleaning import clean_exprs
+    from riskloom.plans import training
+    from riskloom.plans.modeling import LoanModel
+    from riskloom.session import job_root
+
+    stored = _stored(spark, data_dir)
+    outcome = training.fit_lda(stored)
+    path = f"{job_root(spark, data_dir)}/models/saved_lda"
+    outcome.model.save(spark, path)
+    outcome.model.save(spark, path)
+    reloaded = LoanModel.load(spark, path)
+
+    raw = tables.loan_records(spark, data_dir)
+    content_key = F.xxhash64(*clean_exprs(raw, LOANS)).alias("__key")
+    keyed_raw = raw.select("*", content_key)
+    deduped = prep.deduplicated(raw).cache()
+    test = prep.split_rows(deduped, LOANS).where(F.col(prep.SPLIT) == "test").drop(prep.SPLIT)
+    keyed_test = test.select("*", F.xxhash64(*[F.col(f"`{c}`") for c in test.columns]).alias("__key"))
+    one_raw = keyed_raw.join(keyed_test.select("__key"), "__key", "left_semi").dropDuplicates(["__key"])
+    before = outcome.model.score_raw(keyed_test, keep=["__key"]).select("__key", prep.ROW_ID, "score")
+    after = reloaded.score_raw(one_raw, keep=["__key"]).select("__key", F.col("score").alias("reloaded_score"))
+    return before.join(after, "__key", "left").select(prep.ROW_ID, "score", "reloaded_score")
+
+
+# ---------------------------------------------------------------- delivered CSV files
+
+
+def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw CSV header name with its normalised name and file count."""
+    from riskloom.sources import csv_lines
+
+    return csv_lines.normalize_column_names(tables.loan_csv_lines(spark, data_dir))
+
+
+def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV data line as text under normalised header names."""
+    from riskloom.sources import csv_lines
+
+    return csv_lines.read_raw_csv(tables.loan_csv_lines(spark, data_dir), list(csv_lines.LOAN_CSV_TYPES))
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One inferred type per normalised CSV column, from all delivered values."""
+    from riskloom.sources import csv_lines
+
+    raw = csv_lines.read_raw_csv(tables.loan_csv_lines(spark, data_dir), list(csv_lines.LOAN_CSV_TYPES))
+    return csv_lines.infer_types(raw, list(csv_lines.LOAN_CSV_TYPES))
+
+
+def ingest_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivered CSV lines as one typed loans table, written and read back."""
+    from riskloom.session import job_root
+    from riskloom.sources import csv_lines
+
+    typed = csv_lines.ingest(tables.loan_csv_lines(spark, data_dir))
+    path = f"{job_root(spark, data_dir)}/ingested/loans"
+    typed.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def csv_as_loan_rows(typed: DataFrame) -> DataFrame:
+    """Typed CSV rows under the loan table's column names (dtiratio, default renamed)."""
+    return typed.withColumnRenamed("dtiratio", "dti_ratio").withColumnRenamed("default", LOANS.label)
+
+
+def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every delivered CSV line with a saved LDA bundle fitted on loan_records."""
+    from riskloom.plans import training
+    from riskloom.plans.modeling import LoanModel
+    from riskloom.session import job_root
+    from riskloom.sources import csv_lines
+
+    root = job_root(spark, data_dir)
+    stored = _stored(spark, data_dir)
+    path = f"{root}/models/scoring_lda"
+    training.fit_lda(stored).model.save(spark, path)
+    model = LoanModel.load(spark, path)
+    rows = csv_as_loan_rows(csv_lines.ingest(tables.loan_csv_lines(spark, data_dir)))
+    scored = model.score_raw(rows.drop(LOANS.label), keep=["file_name", "line_no"])
+    out = scored.select("file_name", "line_no", F.col(prep.ROW_ID).alias(LOANS.id_col), "score")
+    target = f"{root}/scores/new_loans"
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(target)
+    files = out.select("file_name").distinct()
+    return spark.read.parquet(target).join(files, "file_name", "left_semi").select(
+        "file_name", "line_no", LOANS.id_col, "score"
+    )
