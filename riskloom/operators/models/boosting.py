@@ -32,10 +32,9 @@ aggregation of the next round, so they cost no extra pass.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -288,10 +287,6 @@ def fit_boosting(
     weighted by ``eval_weight`` (default 1). The training loss curve is the
     unweighted log loss over all training rows.
     """
-    from riskloom.session import ensure_checkpoint_dir
-
-    spark = frame.sparkSession
-    ensure_checkpoint_dir(spark)
     d = len(features)
     train_rows = frame.where(is_train)
     edges = {f: sorted(set(v)) for f, v in quantile_edges(train_rows, features, params.n_bins).items()}
@@ -527,12 +522,10 @@ def _to_thresholds(tree: Tree, features: list[str], edges: dict[str, list[float]
 
 
 def _materialize(df: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Write the state to the checkpoint directory (cuts lineage), then drop the old copy."""
-    try:
-        out = df.checkpoint(eager=True)
-    except Exception:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out.count()
+    """Write the state to shared storage (cuts lineage) and cache it, then drop the old copy."""
+    from riskloom.session import cut_lineage
+
+    out = cut_lineage(df, "boosting-state").persist(StorageLevel.MEMORY_AND_DISK)
     if previous is not None:
         previous.unpersist()
     return out

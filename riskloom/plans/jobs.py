@@ -548,11 +548,6 @@ def ingest_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def csv_as_loan_rows(typed: DataFrame) -> DataFrame:
-    """Typed CSV rows under the loan table's column names (dtiratio, default renamed)."""
-    return typed.withColumnRenamed("dtiratio", "dti_ratio").withColumnRenamed("default", LOANS.label)
-
-
 def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every delivered CSV line with a saved LDA bundle fitted on loan_records."""
     from riskloom.plans import training
@@ -565,7 +560,7 @@ def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{root}/models/scoring_lda"
     training.fit_lda(stored).model.save(spark, path)
     model = LoanModel.load(spark, path)
-    rows = csv_as_loan_rows(csv_lines.ingest(tables.loan_csv_lines(spark, data_dir)))
+    rows = csv_lines.as_loan_columns(csv_lines.ingest(tables.loan_csv_lines(spark, data_dir)), LOANS.label)
     scored = model.score_raw(rows.drop(LOANS.label), keep=["file_name", "line_no"])
     out = scored.select("file_name", "line_no", F.col(prep.ROW_ID).alias(LOANS.id_col), "score")
     target = f"{root}/scores/new_loans"
@@ -574,3 +569,45 @@ def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).join(files, "file_name", "left_semi").select(
         "file_name", "line_no", LOANS.id_col, "score"
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-metric table kept current from the metric log read as a stream."""
+    from riskloom.session import job_root
+    from riskloom.streaming import common, jobs as streams
+
+    root = f"{job_root(spark, data_dir)}/streams/run_metrics"
+    log = common.table_stream(spark, data_dir, tables.TRACKED_METRICS)
+    streams.maintain_run_metrics(spark, log, tables.tracked_runs(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return streams.read_run_metrics(spark, f"{root}/table")
+
+
+def stream_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of every scoring run, maintained while scores arrive as a stream."""
+    from riskloom.session import job_root
+    from riskloom.streaming import common, jobs as streams
+
+    root = f"{job_root(spark, data_dir)}/streams/run_auc"
+    scores = common.table_stream(spark, data_dir, tables.MODEL_SCORES)
+    streams.maintain_run_auc(spark, scores, f"{root}/counts", f"{root}/auc", f"{root}/checkpoint")
+    return streams.read_run_auc(spark, f"{root}/auc")
+
+
+def stream_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV lines scored as they arrive with a saved LDA bundle, each line once."""
+    from riskloom.plans import training
+    from riskloom.plans.modeling import LoanModel
+    from riskloom.session import job_root
+    from riskloom.streaming import common, jobs as streams
+
+    root = job_root(spark, data_dir)
+    path = f"{root}/models/streaming_lda"
+    training.fit_lda(_stored(spark, data_dir)).model.save(spark, path)
+    model = LoanModel.load(spark, path)
+    lines = common.table_stream(spark, data_dir, tables.LOAN_CSV_LINES)
+    base = f"{root}/streams/score_loans"
+    streams.score_line_stream(spark, lines, model, f"{base}/scores", f"{base}/headers", f"{base}/checkpoint", LOANS.label)
+    return streams.read_scored_lines(spark, f"{base}/scores")

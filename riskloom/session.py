@@ -4,15 +4,17 @@ Jobs that write (splits, run records, models, stream progress) put their
 tables under one folder on shared storage. That folder comes from the
 session: ``spark.riskloom.workspace`` when set, otherwise a ``riskloom``
 folder inside the checkpoint directory that the cluster names in
-``spark.checkpoint.dir``. Nothing is ever written to a machine-local temp dir.
+``spark.checkpoint.dir``, otherwise one inside the session's warehouse
+folder. Nothing is ever written to a machine-local temp dir.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.riskloom.workspace"
 
@@ -56,11 +58,9 @@ def workspace(spark: SparkSession) -> str:
     explicit = spark.conf.get(WORKSPACE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    cp = checkpoint_dir(spark)
+    cp = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not cp:
-        raise RuntimeError(
-            f"no output folder: set {WORKSPACE_CONF} or spark.checkpoint.dir to a shared path"
-        )
+        raise RuntimeError(f"no output folder: set {WORKSPACE_CONF} or spark.checkpoint.dir to a shared path")
     return cp.rstrip("/") + "/riskloom"
 
 
@@ -77,9 +77,29 @@ def job_root(spark: SparkSession, data_dir: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() usable when the session names a checkpoint dir in conf only."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     if sc.getCheckpointDir():
         return
     cp = spark.conf.get("spark.checkpoint.dir", None)
     if cp:
         sc.setCheckpointDir(cp)
+
+
+def cut_lineage(df: DataFrame, label: str) -> DataFrame:
+    """Materialise ``df`` on shared storage and return a DataFrame reading it.
+
+    Uses ``checkpoint()`` when the session has a checkpoint directory, and
+    otherwise writes a Parquet table under the output folder and reads it
+    back. Either way the result no longer depends on ``df``'s lineage, so a
+    lost executor recomputes nothing before this point.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    path = f"{workspace(spark)}/staging/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
