@@ -40,9 +40,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.numeric import log_loss, seeded_unit, sigmoid
 
 MISSING = -1
+# Below this many rows, per-job code generation costs more than it saves.
+SMALL_FIT_ROWS = 5_000_000
+# Logistic loss of label __y at margin __z, written stably (softplus form).
+LOSS_SQL = "log1p(exp(-abs(__z))) + greatest(__z, 0D) - __y * __z"
 # Type of the (node, feature, bin, g, h) entries summed for one tree level.
 ENTRIES = "array<struct<n:int,f:int,b:int,g:double,h:double>>"
 
@@ -214,15 +217,20 @@ def quantile_edges_frame(df: DataFrame, features: list[str], n_bins: int = 32, a
     ).select("feature", (F.col("pos") + 1).cast("int").alias("q"), "edge")
 
 
-def bin_expr(c: Column, edges: list[float]) -> Column:
-    """Number of edges strictly below the value; MISSING for null or NaN."""
-    if not edges:
-        return F.when(c.isNull() | F.isnan(c), F.lit(MISSING)).otherwise(F.lit(0))
-    count = None
-    for e in edges:
-        term = F.when(c > F.lit(float(e)), F.lit(1)).otherwise(F.lit(0))
-        count = term if count is None else count + term
-    return F.when(c.isNull() | F.isnan(c), F.lit(MISSING)).otherwise(count)
+def _dlit(v: float) -> str:
+    """A double literal in Spark SQL, exact for any float."""
+    return f"CAST('{float(v)!r}' AS DOUBLE)"
+
+
+def bin_sql(value_sql: str, edges: list[float]) -> str:
+    """SQL for the number of edges strictly below the value; MISSING for null or NaN.
+
+    Expressions are built as SQL text and parsed once, which keeps plan
+    construction cheap even for hundreds of comparisons.
+    """
+    v = f"({value_sql})"
+    count = " + ".join(f"CASE WHEN {v} > {_dlit(e)} THEN 1 ELSE 0 END" for e in edges) or "0"
+    return f"CASE WHEN {v} IS NULL OR isnan({v}) THEN {MISSING} ELSE {count} END"
 
 
 # ------------------------------------------------------------------ training
@@ -237,18 +245,19 @@ class BoostingResult:
     rounds_trained: int
 
 
-def _tree_expr(tree: Tree, bins: list[str], value: bool, nid: int = 0) -> Column:
-    """Nested CASE walking ``tree`` over bin columns; returns a leaf value or node id."""
+def _tree_sql(tree: Tree, bins: list[str], value: bool, nid: int = 0) -> str:
+    """Nested CASE (SQL) walking ``tree`` over bin columns; gives a leaf value or node id."""
     if nid in tree.splits:
         f, k, miss_left = tree.splits[nid]
-        b = F.col(bins[f])
-        left = F.when(b == MISSING, F.lit(miss_left)).otherwise(b <= F.lit(int(k)))
-        return F.when(left, _tree_expr(tree, bins, value, 2 * nid + 1)).otherwise(
-            _tree_expr(tree, bins, value, 2 * nid + 2)
+        b = bins[f]
+        left = f"CASE WHEN {b} = {MISSING} THEN {'true' if miss_left else 'false'} ELSE {b} <= {int(k)} END"
+        return (
+            f"CASE WHEN {left} THEN {_tree_sql(tree, bins, value, 2 * nid + 1)} "
+            f"ELSE {_tree_sql(tree, bins, value, 2 * nid + 2)} END"
         )
     if value:
-        return F.lit(float(tree.leaves.get(nid, 0.0)))
-    return F.lit(nid)
+        return _dlit(tree.leaves.get(nid, 0.0))
+    return str(nid)
 
 
 def _gain(gl, hl, gr, hr, lam):
@@ -282,6 +291,49 @@ def fit_boosting(
 ) -> BoostingResult:
     """Grow boosted trees on the rows where ``is_train`` holds.
 
+    Rows where it does not hold form the evaluation set, used for the loss
+    curve and, with ``early_stopping_rounds``, for stopping; they are
+    weighted by ``eval_weight`` (default 1). The training loss curve is the
+    unweighted log loss over all training rows.
+
+    The per-level aggregations return a few thousand rows; adaptive query
+    execution cannot improve their plans and only adds re-planning stages
+    to each of the hundreds of small jobs, so it is switched off for the
+    duration of the fit. Each level's plan carries new split literals, so
+    whole-stage code generation compiles a fresh class per job; below
+    ``SMALL_FIT_ROWS`` rows that compile time exceeds the work, and
+    interpreted evaluation is used instead. Both settings are restored
+    afterwards.
+    """
+    spark = frame.sparkSession
+    settings = {"spark.sql.adaptive.enabled": "false"}
+    if frame.count() < SMALL_FIT_ROWS:
+        settings["spark.sql.codegen.wholeStage"] = "false"
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return _fit_boosting(frame, features, label, is_train, weight, row_id, params, eval_weight)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def _fit_boosting(
+    frame: DataFrame,
+    features: list[str],
+    label: str,
+    is_train: Column,
+    weight: Column,
+    row_id: str,
+    params: BoostingParams,
+    eval_weight: Column | None = None,
+) -> BoostingResult:
+    """Grow boosted trees on the rows where ``is_train`` holds.
+
     Rows where it does not hold form the evaluation set, used for the loss
     curve and, with ``early_stopping_rounds``, for stopping; they are
     weighted by ``eval_weight`` (default 1). The training loss curve is the
@@ -297,10 +349,11 @@ def fit_boosting(
         F.col(f"`{label}`").cast("double").alias("__y"),
         weight.cast("double").alias("__w"),
         (eval_weight if eval_weight is not None else F.lit(1.0)).cast("double").alias("__ew"),
-        *[bin_expr(F.col(f"`{f}`").cast("double"), edges[f]).alias(bins[i]) for i, f in enumerate(features)],
+        *[F.expr(bin_sql(f"CAST(`{f}` AS DOUBLE)", edges[f])).alias(bins[i]) for i, f in enumerate(features)],
         F.lit(0.0).alias("__m"),
     )
     state = _materialize(state, None)
+    stale: DataFrame | None = None
     pending: list[Tree] = []
     trees: list[Tree] = []
     train_loss: list[float] = []
@@ -310,18 +363,16 @@ def fit_boosting(
     best_round, best_loss = 0, math.inf
     rounds_trained = 0
 
-    def margin_expr() -> Column:
-        m = F.col("__m")
-        for t in pending:
-            m = m + _tree_expr(t, bins, value=True)
-        return m
+    def margin_sql() -> str:
+        return " + ".join(["__m"] + [f"({_tree_sql(t, bins, value=True)})" for t in pending])
 
     def losses_only() -> None:
-        z = margin_expr()
-        r = state.agg(
-            F.sum(F.when(F.col("__train"), log_loss(F.col("__y"), z))).alias("tl"),
+        z = state.select("__train", "__y", "__ew", F.expr(margin_sql()).alias("__z"))
+        loss = F.expr(LOSS_SQL)
+        r = z.agg(
+            F.sum(F.when(F.col("__train"), loss)).alias("tl"),
             F.count_if(F.col("__train")).alias("tn"),
-            F.sum(F.when(~F.col("__train"), F.col("__ew") * log_loss(F.col("__y"), z))).alias("el"),
+            F.sum(F.when(~F.col("__train"), F.col("__ew") * loss)).alias("el"),
             F.sum(F.when(~F.col("__train"), F.col("__ew"))).alias("ew"),
         ).collect()[0]
         train_loss.append(r["tl"] / r["tn"] if r["tn"] else float("nan"))
@@ -333,48 +384,38 @@ def fit_boosting(
         else:
             rng = np.random.default_rng([params.seed, rnd])
             sel = sorted(int(i) for i in rng.choice(d, size=n_sel, replace=False))
-        z = margin_expr()
-        p = sigmoid(z)
-        g = F.col("__w") * (p - F.col("__y"))
-        h = F.col("__w") * p * (F.lit(1.0) - p)
-        sampled = F.col("__train")
+        sampled = "__train"
         if params.row_fraction < 1.0:
-            sampled = sampled & (seeded_unit(params.seed, F.lit(rnd), F.col("__id")) < F.lit(params.row_fraction))
-        base = state.select(
-            "__train",
-            "__y",
-            "__ew",
-            *bins,
-            sampled.alias("__s"),
-            z.alias("__z"),
-            g.alias("__g"),
-            h.alias("__h"),
+            unit = f"shiftrightunsigned(xxhash64({int(params.seed)}, {int(rnd)}, __id), 11) / {_dlit(float(1 << 53))}"
+            sampled = f"__train AND {unit} < {_dlit(params.row_fraction)}"
+        base = state.selectExpr(
+            "__train", "__y", "__w", "__ew", *bins, f"{sampled} AS __s", f"{margin_sql()} AS __z"
+        ).selectExpr(
+            "__train", "__y", "__w", "__ew", *bins, "__s", "__z", "1D / (1D + exp(-__z)) AS __p"
+        ).selectExpr(
+            "__train", "__y", "__ew", *bins, "__s", "__z",
+            "__w * (__p - __y) AS __g", "__w * __p * (1D - __p) AS __h",
         )
         tree = Tree()
         frontier = {0}
         node_sums: dict[int, tuple[float, float]] = {}
         for level in range(params.max_depth):
-            node = _tree_expr(tree, bins, value=False) if tree.splits else F.lit(0)
-            entries = [
-                F.struct(node.alias("n"), F.lit(j).alias("f"), F.col(bins[j]).alias("b"), F.col("__g").alias("g"), F.col("__h").alias("h"))
-                for j in sel
-            ]
-            hist_part = F.when(F.col("__s") & node.isin(*frontier), F.array(*entries))
+            node_sql = _tree_sql(tree, bins, value=False) if tree.splits else "0"
+            entries = ", ".join(
+                f"named_struct('n', __n, 'f', {j}, 'b', {bins[j]}, 'g', __g, 'h', __h)" for j in sel
+            )
+            hist_part = f"CASE WHEN __s AND __n IN ({', '.join(str(n) for n in sorted(frontier))}) THEN array({entries}) END"
             if level == 0 and rnd > 1:
-                loss_train = F.struct(
-                    F.lit(-2).alias("n"), F.lit(-2).alias("f"), F.lit(-2).alias("b"),
-                    log_loss(F.col("__y"), F.col("__z")).alias("g"), F.lit(1.0).alias("h"),
-                )
-                loss_eval = F.struct(
-                    F.lit(-1).alias("n"), F.lit(-1).alias("f"), F.lit(-1).alias("b"),
-                    (F.col("__ew") * log_loss(F.col("__y"), F.col("__z"))).alias("g"), F.col("__ew").alias("h"),
+                extra = (
+                    f"CASE WHEN __train THEN array(named_struct('n', -2, 'f', -2, 'b', -2, 'g', {LOSS_SQL}, 'h', 1D)) "
+                    f"ELSE array(named_struct('n', -1, 'f', -1, 'b', -1, 'g', __ew * ({LOSS_SQL}), 'h', __ew)) END"
                 )
-                extra = F.when(F.col("__train"), F.array(loss_train)).otherwise(F.array(loss_eval))
-                items = F.concat(F.coalesce(hist_part, F.array().cast(ENTRIES)), extra)
+                items = f"concat(coalesce({hist_part}, CAST(array() AS {ENTRIES})), {extra})"
             else:
                 items = hist_part
+            staged = base.selectExpr("*", f"{node_sql} AS __n")
             rows = (
-                base.select(F.inline(items))
+                staged.selectExpr(f"inline({items})")
                 .groupBy("n", "f", "b")
                 .agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
                 .collect()
@@ -478,9 +519,19 @@ def fit_boosting(
         trees.append(tree)
         pending.append(tree)
         rounds_trained = rnd
-        if len(pending) >= params.checkpoint_every:
-            state = _materialize(state.withColumn("__m", margin_expr()), state)
-            pending = []
+        # Next round's state carries the updated margin. It is cached and
+        # filled by the next round's first aggregation; every few rounds it is
+        # written out, which cuts the lineage. The state before is dropped one
+        # round later, once nothing reads it any more.
+        updated = state.withColumn("__m", F.expr(margin_sql()))
+        pending = []
+        if stale is not None:
+            stale.unpersist()
+        if rnd % params.checkpoint_every == 0:
+            updated = _materialize(updated, None)
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        stale, state = state, updated
 
     # Losses after the last trained round, unless the stopping check already has them.
     if len(train_loss) < rounds_trained or len(eval_loss) < rounds_trained:
@@ -497,6 +548,8 @@ def fit_boosting(
             if i - kept >= params.early_stopping_rounds:
                 break
     state.unpersist()
+    if stale is not None:
+        stale.unpersist()
     real_trees = [_to_thresholds(t, features, edges) for t in trees[:kept]]
     return BoostingResult(TreeEnsemble(list(features), real_trees), train_loss, eval_loss, kept, rounds_trained)
 
