@@ -71,14 +71,19 @@ def fit_levels(
     Raises when a column has more than ``max_levels`` levels (the level table is
     collected) or when two levels of one column give the same indicator name.
     """
-    counts = level_counts(df, columns).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("level")).alias("levels")
-    )
-    sizes = {r["column_name"]: r["n"] for r in counts.select("column_name", "n").collect()}
-    too_many = {c: n for c, n in sizes.items() if n > max_levels}
-    if too_many:
-        raise ValueError(f"too many category levels to encode: {too_many}")
-    rows = {r["column_name"]: r["levels"] for r in counts.select("column_name", "levels").collect()}
+    # The distinct (column, level) table is kept for the two small steps that
+    # read it: count levels per column, then fetch the lists within the bound.
+    table = level_counts(df, columns).persist()
+    try:
+        sizes = {r["column_name"]: r["count"] for r in table.groupBy("column_name").count().collect()}
+        too_many = {c: n for c, n in sizes.items() if n > max_levels}
+        if too_many:
+            raise ValueError(f"too many category levels to encode: {too_many}")
+        rows: dict[str, list[str]] = {}
+        for r in table.select("column_name", "level").collect():
+            rows.setdefault(r["column_name"], []).append(r["level"])
+    finally:
+        table.unpersist()
     levels: dict[str, list[str]] = {}
     for c in columns:
         # Spark sorts strings by UTF-8 bytes, which is code-point order; sort

@@ -3,15 +3,17 @@
 Both fits touch the data only through aggregations whose size depends on the
 feature count d, never on the row count: O(d^2) numbers reach the driver.
 
-* Linear discriminant analysis: one pass computes class counts, means and
-  within-class covariances (``covar_pop``, a numerically stable merge of
-  per-partition moments); the driver solves a d x d system.
+* Linear discriminant analysis: one pass computes class counts, sums and
+  Gram matrices; the driver solves a d x d system.
 * Logistic regression with a penalised intercept: minimises
   0.5 * (|w|^2 + b^2) + C * sum_i s_i * logloss_i by Newton's method. Each
   iteration is one pass computing the loss, gradient and Hessian at the
   current coefficients. The objective is strictly convex, so a handful of
   iterations reach the exact minimiser. (MLlib's solver leaves the intercept
   unpenalised and averages the loss, so it minimises a different objective.)
+
+Both passes run through :func:`riskloom.operators.models.moments.summed`:
+NumPy reduces each task's rows to one vector and Spark sums the vectors.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import log_loss, sigmoid
+from riskloom.functions.numeric import sigmoid
+from riskloom.operators.models.moments import class_moments, summed
 
 LDA_PRIORS = (0.5241379310344827, 0.47586206896551725)
 
@@ -71,28 +74,21 @@ def fit_lda(
 
     S = (S0 + S1) / (n - 2) from within-class scatter; w = S^+ (m1 - m0) with a
     pseudo-inverse that ignores directions whose eigenvalue is below ``tol``
-    times the largest; b = -0.5 (m0 + m1) . w + ln(p1 / p0).
+    times the largest; b = -0.5 (m0 + m1) . w + ln(p1 / p0). One pass gives
+    the class counts, sums and Gram matrices.
     """
     rows = complete_rows(train, features)
     d = len(features)
-    x = [F.col(f"`{f}`").cast("double") for f in features]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(d)]
-    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
-    got = {r[label]: r for r in rows.groupBy(label).agg(*aggs).collect()}
-    if set(got) != {0, 1}:
-        raise ValueError(f"LDA needs rows of both classes 0 and 1; got {sorted(got)}")
-    means, scatter, counts = {}, np.zeros((d, d)), {}
+    mom = class_moments(rows, features, label)
+    if mom[0][0] == 0 or mom[1][0] == 0:
+        raise ValueError("LDA needs training rows of both classes 0 and 1")
+    scatter = np.zeros((d, d))
+    means = {}
     for c in (0, 1):
-        r = got[c]
-        counts[c] = r["n"]
-        means[c] = np.array([r[f"m{i}"] for i in range(d)], dtype=float)
-        cov = np.zeros((d, d))
-        for i in range(d):
-            for j in range(i, d):
-                cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
-        scatter += counts[c] * cov
-    n = counts[0] + counts[1]
+        n_c, s, g = mom[c]
+        means[c] = s / n_c
+        scatter += g - n_c * np.outer(means[c], means[c])
+    n = mom[0][0] + mom[1][0]
     pooled = scatter / (n - 2)
     vals, vecs = np.linalg.eigh(pooled)
     keep = vals > tol * max(vals.max(), 0.0)
@@ -114,62 +110,43 @@ def fit_logistic(
     """L2 logistic regression with a penalised intercept, by Newton's method.
 
     Minimises 0.5 * (|w|^2 + b^2) + C * sum_i s_i * logloss_i, with s_i the
-    class weight of row i (default {0: 1, 1: 7}). Each iteration runs one
-    aggregation over the cached complete rows; steps are halved when the
-    objective does not decrease.
+    class weight of row i (default {0: 1, 1: 7}). Each iteration is one pass
+    over the cached complete rows that sums the loss, gradient and Hessian
+    per task with NumPy; steps are halved when the objective does not fall.
     """
     weights = class_weight or {0: 1.0, 1: 7.0}
     d = len(features)
-    rows = complete_rows(train, features)
     s_expr = None
     for c, w in sorted(weights.items()):
         s_expr = F.when(F.col(label) == c, F.lit(float(w))) if s_expr is None else s_expr.when(
             F.col(label) == c, F.lit(float(w))
         )
-    base = rows.select(
-        *[F.col(f"`{f}`").cast("double").alias(f"x{i}") for i, f in enumerate(features)],
-        F.col(label).cast("double").alias("y"),
-        s_expr.alias("s"),
+    base = complete_rows(train, features).select(
+        *[F.col(f"`{f}`").cast("double").alias(f) for f in features],
+        F.col(label).cast("double").alias("__y"),
+        s_expr.alias("__s"),
     ).cache()
-
-    def evaluate(theta: np.ndarray, with_derivatives: bool = True):
-        z = F.lit(float(theta[d]))
-        for i in range(d):
-            z = z + F.col(f"x{i}") * F.lit(float(theta[i]))
-        staged = base.select(
-            "*", z.alias("z")
-        ).select(
-            "*",
-            sigmoid(F.col("z")).alias("p"),
-        ).select(
-            "*",
-            (F.col("s") * log_loss(F.col("y"), F.col("z"))).alias("l"),
-            (F.col("s") * (F.col("p") - F.col("y"))).alias("r"),
-            (F.col("s") * F.col("p") * (F.lit(1.0) - F.col("p"))).alias("q"),
-        )
-        xs = [F.col(f"x{i}") for i in range(d)] + [F.lit(1.0)]
-        aggs = [F.sum("l").alias("loss")]
-        if with_derivatives:
-            aggs += [F.sum(F.col("r") * xs[i]).alias(f"g{i}") for i in range(d + 1)]
-            aggs += [
-                F.sum(F.col("q") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)
-            ]
-        r = staged.agg(*aggs).collect()[0]
-        obj = 0.5 * float(theta @ theta) + C * (r["loss"] or 0.0)
-        if not with_derivatives:
-            return obj, None, None
-        grad = theta + C * np.array([r[f"g{i}"] or 0.0 for i in range(d + 1)])
-        hess = np.eye(d + 1)
-        for i in range(d + 1):
-            for j in range(i, d + 1):
-                v = C * (r[f"h{i}_{j}"] or 0.0)
-                hess[i, j] += v
-                if i != j:
-                    hess[j, i] += v
+    k = d + 1
+
+    def evaluate(theta: np.ndarray):
+        def fn(a: np.ndarray) -> np.ndarray:
+            x = np.hstack([a[:, :d], np.ones((len(a), 1))])
+            y, s = a[:, d], a[:, d + 1]
+            z = x @ theta
+            p = 1.0 / (1.0 + np.exp(-z))
+            loss = s * (np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0.0) - y * z)
+            grad = x.T @ (s * (p - y))
+            hess = (x * (s * p * (1.0 - p))[:, None]).T @ x
+            return np.concatenate([[loss.sum()], grad, hess.ravel()])
+
+        v = summed(base, list(features) + ["__y", "__s"], fn, 1 + k + k * k)
+        obj = 0.5 * float(theta @ theta) + C * v[0]
+        grad = theta + C * v[1:1 + k]
+        hess = np.eye(k) + C * v[1 + k:].reshape(k, k)
         return obj, grad, hess
 
     try:
-        theta = np.zeros(d + 1)
+        theta = np.zeros(k)
         obj, grad, hess = evaluate(theta)
         for _ in range(max_iter):
             step = np.linalg.solve(hess, grad)

@@ -337,6 +337,14 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str):
+    """Prepared rows for fitting, reused while the input content is unchanged."""
+    from riskloom.plans import storage
+
+    return storage.stored_for_training(spark, data_dir)
+
+
+def _written(spark: SparkSession, data_dir: str):
+    """Prepared rows written afresh to the split table, replacing earlier output."""
     from riskloom.plans import storage
 
     return storage.prepare_and_store(spark, data_dir)
@@ -473,13 +481,13 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prepared rows partitioned by split and count what was written."""
-    stored = _stored(spark, data_dir)
+    stored = _written(spark, data_dir)
     return stored.rows.groupBy(prep.SPLIT, LOANS.label).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the written training and test rows back, features and label in one row."""
-    return _stored(spark, data_dir).rows
+    return _written(spark, data_dir).rows
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ rows, so new rows can be prepared the same way.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,3 +82,33 @@ def prepare_and_store(spark: SparkSession, data_dir: str, path: str | None = Non
     finally:
         prepared.release()
     return load_prepared(spark, path)
+
+
+def input_fingerprint(raw: DataFrame) -> str:
+    """A digest of the input rows: count and two seeded sums of row hashes (one pass)."""
+    cols = [F.col(f"`{c}`") for c in raw.columns]
+    r = raw.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(F.lit(1), *cols).cast("decimal(38,0)")).alias("a"),
+        F.sum(F.xxhash64(F.lit(2), *cols).cast("decimal(38,0)")).alias("b"),
+    ).collect()[0]
+    text = f"{r['n']}:{r['a']}:{r['b']}:{','.join(raw.columns)}"
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def stored_for_training(spark: SparkSession, data_dir: str) -> StoredPreparation:
+    """Prepared rows for model fitting, prepared once per distinct input content.
+
+    The stored copy lives in a folder named by the input's fingerprint; its
+    metadata is written after the rows, so a folder with metadata holds a
+    complete copy. Changed input gives a new fingerprint and a new copy, so
+    training never reads rows prepared from other data.
+    """
+    fp = input_fingerprint(tables.loan_records(spark, data_dir))
+    path = f"{job_root(spark, data_dir)}/prepared-{fp}"
+    try:
+        if spark.read.json(f"{path}/meta").take(1):
+            return load_prepared(spark, path)
+    except AnalysisException:
+        pass
+    return prepare_and_store(spark, data_dir, path)
