@@ -68,19 +68,12 @@ def two_class(totals: DataFrame) -> DataFrame:
     return totals.where((F.col("P") > 0) & (F.col("N") > 0))
 
 
-def run_stats(counts: DataFrame, group: list[str], bucket_rows: int, n_buckets: int = 64) -> DataFrame:
-    """Per group: P, N, number of distinct scores and score-range boundaries.
-
-    Boundaries (approximate quantiles of the distinct scores) are only needed
-    for groups with more than ``bucket_rows`` distinct scores; smaller groups
-    fit one task and use a single range.
-    """
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
+def run_stats(counts: DataFrame, group: list[str]) -> DataFrame:
+    """Per group: P, N and the number of distinct scores."""
     return counts.groupBy(*_cols(group)).agg(
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
         F.count(F.lit(1)).alias("__nscores"),
-        F.percentile_approx("score", fractions, 1000).alias("__bounds"),
     )
 
 
@@ -92,13 +85,29 @@ def roc_points(
     Output per (group, score): pos, neg (counts at the score), tp and fp
     (counts with score >= this one), P, N, and next_pos/next_neg (counts at the
     next lower score, null for the lowest), is_first and is_last.
+
+    Groups with more than ``bucket_rows`` distinct scores are cut into
+    ``n_buckets`` score ranges at approximate quantiles; the quantiles are
+    computed only for those groups.
     """
     g = _cols(group)
-    stats = two_class(run_stats(counts, group, bucket_rows, n_buckets))
-    bucket = F.when(F.col("__nscores") <= bucket_rows, F.lit(0)).otherwise(
+    stats = two_class(run_stats(counts, group))
+    fractions = [i / n_buckets for i in range(1, n_buckets)]
+    big = stats.where(F.col("__nscores") > bucket_rows).select(*g)
+    bounds = (
+        counts.join(big, group, "left_semi")
+        .groupBy(*g)
+        .agg(F.percentile_approx("score", fractions, 1000).alias("__bounds"))
+    )
+    bucket = F.when(F.col("__bounds").isNull(), F.lit(0)).otherwise(
         F.size(F.filter(F.col("__bounds"), lambda x: x < F.col("score")))
     )
-    tagged = counts.join(stats, group).withColumn("__b", bucket).drop("__bounds", "__nscores")
+    tagged = (
+        counts.join(stats, group)
+        .join(bounds, group, "left")
+        .withColumn("__b", bucket)
+        .drop("__bounds", "__nscores")
+    )
     w = Window.partitionBy(*g, F.col("__b")).orderBy(F.desc("score"))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = (
