@@ -15,11 +15,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from riskloom.functions.text import level_suffix
+from riskloom.functions.text import level_suffix, level_suffix_col
 from riskloom.operators.schema import LOANS
 
 MAX_LEVELS = 10_000
@@ -122,7 +121,7 @@ def category_levels_table(df: DataFrame, columns: tuple[str, ...] = LOANS.catego
     # Code-point order: compare the UTF-8 bytes, which Spark's string order does.
     w = Window.partitionBy("column_name").orderBy(F.col("level"))
     ranked = counts.withColumn("level_rank", F.row_number().over(w).cast("int"))
-    suffix = F.regexp_replace(F.col("level"), "[^a-z0-9]+", "_")
+    suffix = level_suffix_col(F.col("level"))
     return ranked.select(
         "column_name",
         "level",
@@ -131,16 +130,3 @@ def category_levels_table(df: DataFrame, columns: tuple[str, ...] = LOANS.catego
         F.when(F.col("level_rank") > 1, F.concat(F.col("column_name"), F.lit("_"), suffix)).alias("indicator_name"),
         F.col("row_count").cast("bigint"),
     )
-
-
-def levels_frame(spark: SparkSession, fitted: CategoryLevels) -> DataFrame:
-    """The fitted levels as a small DataFrame, for saving next to a model."""
-    rows = [(c, lv, i + 1) for c in fitted.columns for i, lv in enumerate(fitted.levels.get(c, []))]
-    schema = T.StructType(
-        [
-            T.StructField("column_name", T.StringType()),
-            T.StructField("level", T.StringType()),
-            T.StructField("level_rank", T.IntegerType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)

@@ -32,6 +32,8 @@ aggregation of the next round, so they cost no extra pass.
 from __future__ import annotations
 
 import math
+import threading
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -305,21 +307,44 @@ def fit_boosting(
     interpreted evaluation is used instead. Both settings are restored
     afterwards.
     """
-    spark = frame.sparkSession
-    settings = {"spark.sql.adaptive.enabled": "false"}
-    if frame.count() < SMALL_FIT_ROWS:
-        settings["spark.sql.codegen.wholeStage"] = "false"
-    saved = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
+    small = frame.count() < SMALL_FIT_ROWS
+    with _small_job_settings(frame.sparkSession, small):
         return _fit_boosting(frame, features, label, is_train, weight, row_id, params, eval_weight)
+
+
+_settings_lock = threading.Lock()
+_settings_users = 0
+_settings_saved: dict[str, str | None] = {}
+
+
+@contextmanager
+def _small_job_settings(spark, small_data: bool):
+    """Session settings for many tiny aggregation jobs, shared by concurrent fits.
+
+    The first fit to enter saves the current values and sets new ones; the
+    last one to leave restores them.
+    """
+    global _settings_users, _settings_saved
+    wanted = {"spark.sql.adaptive.enabled": "false"}
+    if small_data:
+        wanted["spark.sql.codegen.wholeStage"] = "false"
+    with _settings_lock:
+        if _settings_users == 0:
+            _settings_saved = {k: spark.conf.get(k, None) for k in ("spark.sql.adaptive.enabled", "spark.sql.codegen.wholeStage")}
+        _settings_users += 1
+        for k, v in wanted.items():
+            spark.conf.set(k, v)
+    try:
+        yield
     finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        with _settings_lock:
+            _settings_users -= 1
+            if _settings_users == 0:
+                for k, v in _settings_saved.items():
+                    if v is None:
+                        spark.conf.unset(k)
+                    else:
+                        spark.conf.set(k, v)
 
 
 def _fit_boosting(

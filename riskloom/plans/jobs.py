@@ -104,12 +104,13 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, scale and value count of every feature over training rows."""
     p = prep.prepare_loans(tables.loan_records(spark, data_dir))
+    p.release()
     return p.scaler.to_frame(spark)
 
 
 def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kept loan with standardised features."""
-    return prep.prepare_loans(tables.loan_records(spark, data_dir)).rows
+    """Every kept loan with standardised features (the stored prepared rows)."""
+    return _stored(spark, data_dir).rows
 
 
 def preprocess_loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +146,11 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows, test rows and feature count of the prepared data."""
-    p = prep.prepare_loans(tables.loan_records(spark, data_dir))
-    return p.rows.agg(
+    stored = _stored(spark, data_dir)
+    return stored.rows.agg(
         F.count_if(F.col(prep.SPLIT) == "train").alias("training_samples"),
         F.count_if(F.col(prep.SPLIT) == "test").alias("test_samples"),
-    ).select("training_samples", "test_samples", F.lit(len(p.features)).cast("int").alias("feature_count"))
+    ).select("training_samples", "test_samples", F.lit(len(stored.features)).cast("int").alias("feature_count"))
 
 
 def feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,11 +473,7 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stored = _stored(spark, data_dir)
     root = f"{job_root(spark, data_dir)}/tracker"
-    out = None
-    for family in training.FAMILIES:
-        row = training.train_and_record(spark, stored, family, root)
-        out = row if out is None else out.unionByName(row)
-    return out
+    return training.train_families(spark, stored, training.FAMILIES, root)
 
 
 def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators.cleaning import clean_rows
@@ -27,7 +26,7 @@ from riskloom.operators.models.forest import score_forest
 from riskloom.operators.models.linear import LinearModel
 from riskloom.operators.scaling import ScalerStats, apply_scaler
 from riskloom.operators.schema import LOANS, LoanSchema
-from riskloom.plans.preparation import ROW_ID, encode_features
+from riskloom.plans.preparation import encode_features
 
 
 @dataclass
@@ -88,7 +87,3 @@ class LoanModel:
             TreeEnsemble.from_json(meta["trees"]) if meta["trees"] else None,
             forest,
         )
-
-
-def scores_only(df: DataFrame, keep: list[str], score_col: str = "score") -> DataFrame:
-    return df.select(ROW_ID, *keep, F.col(score_col))

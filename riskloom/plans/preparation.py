@@ -77,6 +77,7 @@ class PreparedLoans:
     features: list[str]
     schema: LoanSchema
     deduped: DataFrame
+    split: DataFrame
 
     def train(self) -> DataFrame:
         return self.rows.where(F.col(SPLIT) == "train")
@@ -85,6 +86,7 @@ class PreparedLoans:
         return self.rows.where(F.col(SPLIT) == "test")
 
     def release(self) -> None:
+        self.split.unpersist()
         self.deduped.unpersist()
 
 
@@ -105,9 +107,10 @@ def prepare_loans(
     """Run the whole preparation; the result is lazy apart from its small summaries."""
     deduped = deduplicated(raw, schema).persist(StorageLevel.MEMORY_AND_DISK)
     levels = fit_levels(deduped, schema.categoricals)
-    split = split_rows(deduped, schema, seed, test_fraction)
+    # Persisted: the scaler fit and the final rows both read the split rows.
+    split = split_rows(deduped, schema, seed, test_fraction).persist(StorageLevel.MEMORY_AND_DISK)
     features = feature_columns(levels, schema)
     encoded = encode_features(split, levels, schema, extra=[SPLIT])
     stats = fit_scaler(encoded.where(F.col(SPLIT) == "train"), features)
     scaled = apply_scaler(encoded, stats)
-    return PreparedLoans(scaled, levels, stats, features, schema, deduped)
+    return PreparedLoans(scaled, levels, stats, features, schema, deduped, split)

@@ -199,6 +199,30 @@ def fit_symmetric_boosting(stored: StoredPreparation, params: boosting.BoostingP
     )
 
 
+def fit_family(stored: StoredPreparation, family: Family) -> tuple[dt.datetime, FitOutcome]:
+    start = dt.datetime.now(dt.timezone.utc)
+    return start, FITTERS[family.key](stored)
+
+
+def train_families(spark: SparkSession, stored: StoredPreparation, families: list[Family], root: str) -> DataFrame:
+    """Fit several families concurrently on the same stored rows, then record each run.
+
+    The fits are independent, so their Spark jobs are submitted from separate
+    driver threads and share the cluster; recording writes to shared tables
+    and runs one family at a time.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        futures = [pool.submit(fit_family, stored, f) for f in families]
+        fitted = [f.result() for f in futures]
+    out = None
+    for family, fit in zip(families, fitted):
+        row = train_and_record(spark, stored, family, root, fitted=fit)
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 FITTERS = {
     "logistic_regression": fit_logistic_regression,
     "random_forest": fit_random_forest,
@@ -245,11 +269,15 @@ class RunRecorder:
         runstore.upsert_summary(spark, summary, f"{self.root}/summary")
 
 
-def train_and_record(spark: SparkSession, stored: StoredPreparation, family: Family, root: str) -> DataFrame:
-    """Fit one family on stored rows, evaluate on test rows, record the run; return its summary row."""
-    start = dt.datetime.now(dt.timezone.utc)
+def train_and_record(
+    spark: SparkSession, stored: StoredPreparation, family: Family, root: str, fitted: tuple | None = None
+) -> DataFrame:
+    """Fit one family on stored rows, evaluate on test rows, record the run; return its summary row.
+
+    ``fitted`` may carry an already fitted (start time, outcome) pair.
+    """
+    start, outcome = fitted if fitted is not None else fit_family(stored, family)
     run_id = uuid.uuid4().hex
-    outcome = FITTERS[family.key](stored)
     ev = evaluate_scores(outcome.test_scores, run_id, family.optimal).collect()[0]
     params = dict(outcome.params)
     metrics: dict[str, float] = {}
