@@ -12,10 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, curves, encoding, tracking, weights
+from riskloom.operators.cleaning import clean_exprs
 from riskloom.operators.evaluation import Evaluation, approx_auc, flatten_report
+from riskloom.operators.models import linear
+from riskloom.operators.models.boosting import quantile_edges_frame
 from riskloom.operators.schema import LOANS
 from riskloom.plans import preparation as prep
-from riskloom.sources import tables
+from riskloom.plans import storage, training
+from riskloom.plans.modeling import LoanModel
+from riskloom.session import job_root
+from riskloom.sources import csv_lines, runstore, tables
+from riskloom.streaming import common
+from riskloom.streaming import jobs as streams
 
 # ---------------------------------------------------------------- cleaning
 
@@ -115,8 +123,6 @@ def apply_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole preparation, written partitioned by split and read back."""
-    from riskloom.plans import storage
-
     return storage.prepare_and_store(spark, data_dir).rows
 
 
@@ -155,8 +161,6 @@ def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 32-quantile edges of each numeric loan feature."""
-    from riskloom.operators.models.boosting import quantile_edges_frame
-
     deduped = prep.deduplicated(tables.loan_records(spark, data_dir))
     return quantile_edges_frame(deduped, list(LOANS.numeric), n_bins=32)
 
@@ -252,9 +256,6 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parameter of every tracked run, appended to the stored parameter table."""
-    from riskloom.sources import runstore
-    from riskloom.session import job_root
-
     rows = tracking.run_params(tables.tracked_runs(spark, data_dir), tables.tracked_params(spark, data_dir))
     path = f"{job_root(spark, data_dir)}/tracker/run_params"
     runstore.append_new(spark, rows, path, ["run_id", "param_key"])
@@ -272,9 +273,6 @@ def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of each model's latest finished run, upserted by model name."""
-    from riskloom.sources import runstore
-    from riskloom.session import job_root
-
     summary = tracking.metrics_summary(tables.tracked_runs(spark, data_dir), tables.tracked_metrics(spark, data_dir))
     path = f"{job_root(spark, data_dir)}/tracker/summary"
     runstore.upsert_summary(spark, summary, path)
@@ -339,15 +337,11 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored(spark: SparkSession, data_dir: str):
     """Prepared rows for fitting, reused while the input content is unchanged."""
-    from riskloom.plans import storage
-
     return storage.stored_for_training(spark, data_dir)
 
 
 def _written(spark: SparkSession, data_dir: str):
     """Prepared rows written afresh to the split table, replacing earlier output."""
-    from riskloom.plans import storage
-
     return storage.prepare_and_store(spark, data_dir)
 
 
@@ -357,8 +351,6 @@ def _terms(spark: SparkSession, terms: list[tuple[str, float]]) -> DataFrame:
 
 def fit_lda(spark: SparkSession, data_dir: str) -> DataFrame:
     """LDA coefficients (24 features, then the intercept) fitted on the prepared training rows."""
-    from riskloom.operators.models import linear
-
     stored = _stored(spark, data_dir)
     lm = linear.fit_lda(stored.train(), stored.features, LOANS.label)
     return _terms(spark, lm.terms())
@@ -366,15 +358,12 @@ def fit_lda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalised-intercept logistic regression coefficients on the prepared training rows."""
-    from riskloom.operators.models import linear
-
     stored = _stored(spark, data_dir)
     lm = linear.fit_logistic(stored.train(), stored.features, LOANS.label, C=1e-4, class_weight={0: 1.0, 1: 7.0})
     return _terms(spark, lm.terms())
 
 
 def _curve_table(spark: SparkSession, data_dir: str, name: str, values: list[float]) -> None:
-    from riskloom.session import job_root
 
     rows = [(name, i + 1, float(v)) for i, v in enumerate(values)]
     spark.createDataFrame(rows, "curve string, round int, logloss double").write.mode("overwrite").parquet(
@@ -384,16 +373,12 @@ def _curve_table(spark: SparkSession, data_dir: str, name: str, values: list[flo
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row scores of the class-balanced 50-tree forest."""
-    from riskloom.plans import training
-
     out = training.fit_random_forest(_stored(spark, data_dir))
     return out.test_scores.select(prep.ROW_ID, LOANS.label, "score")
 
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row scores of 100 rounds of second-order boosted trees; keeps the training loss curve."""
-    from riskloom.plans import training
-
     out = training.fit_gradient_boosting(_stored(spark, data_dir))
     _curve_table(spark, data_dir, "gradient_boosting_train_logloss", out.curves["train_logloss"])
     return out.test_scores.select(prep.ROW_ID, LOANS.label, "score")
@@ -401,8 +386,6 @@ def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_symmetric_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row scores of symmetric boosted trees with early stopping; keeps the test loss curve."""
-    from riskloom.plans import training
-
     out = training.fit_symmetric_boosting(_stored(spark, data_dir))
     _curve_table(spark, data_dir, "symmetric_boosting_test_logloss", out.curves["test_logloss"])
     return out.test_scores.select(prep.ROW_ID, LOANS.label, "score")
@@ -410,8 +393,6 @@ def fit_symmetric_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of default of every prepared loan under the fitted LDA model."""
-    from riskloom.operators.models import linear
-
     stored = _stored(spark, data_dir)
     lm = linear.fit_lda(stored.train(), stored.features, LOANS.label)
     return stored.rows.select(prep.ROW_ID, prep.SPLIT, lm.probability().alias("score"))
@@ -424,53 +405,37 @@ def predict_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str, family) -> DataFrame:
-    from riskloom.plans import training
-    from riskloom.session import job_root
-
     stored = _stored(spark, data_dir)
     return training.train_and_record(spark, stored, family, f"{job_root(spark, data_dir)}/tracker")
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, evaluate at 0.5 and record a class-weighted logistic regression run."""
-    from riskloom.plans import training
-
     return _train(spark, data_dir, training.LOGISTIC)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, evaluate at the Youden cut-off and record a balanced random forest run."""
-    from riskloom.plans import training
-
     return _train(spark, data_dir, training.FOREST)
 
 
 def train_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, evaluate at the Youden cut-off and record a second-order boosting run."""
-    from riskloom.plans import training
-
     return _train(spark, data_dir, training.PER_NODE_TREES)
 
 
 def train_lda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, evaluate at 0.5 and record a linear discriminant analysis run."""
-    from riskloom.plans import training
-
     return _train(spark, data_dir, training.LDA)
 
 
 def train_symmetric_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit with early stopping, evaluate at the Youden cut-off and record a symmetric boosting run."""
-    from riskloom.plans import training
-
     return _train(spark, data_dir, training.SYMMETRIC_TREES)
 
 
 def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare once and run all five training jobs on the same stored rows."""
-    from riskloom.plans import training
-    from riskloom.session import job_root
-
     stored = _stored(spark, data_dir)
     root = f"{job_root(spark, data_dir)}/tracker"
     return training.train_families(spark, stored, training.FAMILIES, root)
@@ -493,10 +458,6 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Raw rows are matched to kept test rows by a hash of their cleaned content,
     so every spelling of a loan maps to the row it was deduplicated into.
     """
-    from riskloom.operators.cleaning import clean_exprs
-    from riskloom.plans import training
-    from riskloom.plans.modeling import LoanModel
-    from riskloom.session import job_root
 
     stored = _stored(spark, data_dir)
     outcome = training.fit_lda(stored)
@@ -522,31 +483,22 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw CSV header name with its normalised name and file count."""
-    from riskloom.sources import csv_lines
-
     return csv_lines.normalize_column_names(tables.loan_csv_lines(spark, data_dir))
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV data line as text under normalised header names."""
-    from riskloom.sources import csv_lines
-
     return csv_lines.read_raw_csv(tables.loan_csv_lines(spark, data_dir), list(csv_lines.LOAN_CSV_TYPES))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """One inferred type per normalised CSV column, from all delivered values."""
-    from riskloom.sources import csv_lines
-
     raw = csv_lines.read_raw_csv(tables.loan_csv_lines(spark, data_dir), list(csv_lines.LOAN_CSV_TYPES))
     return csv_lines.infer_types(raw, list(csv_lines.LOAN_CSV_TYPES))
 
 
 def ingest_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered CSV lines as one typed loans table, written and read back."""
-    from riskloom.session import job_root
-    from riskloom.sources import csv_lines
-
     typed = csv_lines.ingest(tables.loan_csv_lines(spark, data_dir))
     path = f"{job_root(spark, data_dir)}/ingested/loans"
     typed.write.mode("overwrite").parquet(path)
@@ -555,11 +507,6 @@ def ingest_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every delivered CSV line with a saved LDA bundle fitted on loan_records."""
-    from riskloom.plans import training
-    from riskloom.plans.modeling import LoanModel
-    from riskloom.session import job_root
-    from riskloom.sources import csv_lines
-
     root = job_root(spark, data_dir)
     stored = _stored(spark, data_dir)
     path = f"{root}/models/scoring_lda"
@@ -581,9 +528,6 @@ def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run-metric table kept current from the metric log read as a stream."""
-    from riskloom.session import job_root
-    from riskloom.streaming import common, jobs as streams
-
     root = f"{job_root(spark, data_dir)}/streams/run_metrics"
     log = common.table_stream(spark, data_dir, tables.TRACKED_METRICS)
     streams.maintain_run_metrics(spark, log, tables.tracked_runs(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
@@ -592,9 +536,6 @@ def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of every scoring run, maintained while scores arrive as a stream."""
-    from riskloom.session import job_root
-    from riskloom.streaming import common, jobs as streams
-
     root = f"{job_root(spark, data_dir)}/streams/run_auc"
     scores = common.table_stream(spark, data_dir, tables.MODEL_SCORES)
     streams.maintain_run_auc(spark, scores, f"{root}/counts", f"{root}/auc", f"{root}/checkpoint")
@@ -603,11 +544,6 @@ def stream_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV lines scored as they arrive with a saved LDA bundle, each line once."""
-    from riskloom.plans import training
-    from riskloom.plans.modeling import LoanModel
-    from riskloom.session import job_root
-    from riskloom.streaming import common, jobs as streams
-
     root = job_root(spark, data_dir)
     path = f"{root}/models/streaming_lda"
     training.fit_lda(_stored(spark, data_dir)).model.save(spark, path)

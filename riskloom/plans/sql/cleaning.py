@@ -71,7 +71,7 @@ SELECT column_name, level, level_rank, level_rank = 1 AS dropped,
 FROM r
 """
 
-# Kept levels of the delivered loan data, as the contract's indicator columns name them.
+# Kept category levels of the delivered loan data, in indicator-column order.
 INDICATOR_LEVELS = [
     ("education", "high school"),
     ("education", "master's"),

@@ -167,7 +167,7 @@ def fit_gradient_boosting(stored: StoredPreparation, params: boosting.BoostingPa
         "gamma": str(params.min_split_gain),
         "reg_lambda": str(params.reg_lambda),
         "random_state": str(params.seed),
-        "model_type": "XGBClassifier",
+        "model_type": "SecondOrderBoostedTrees",
         "threshold_method": "optimal_youden",
         "sample_weights": "balanced",
     }
@@ -187,7 +187,7 @@ def fit_symmetric_boosting(stored: StoredPreparation, params: boosting.BoostingP
         "auto_class_weights": "Balanced",
         "random_seed": str(params.seed),
         "early_stopping_rounds": str(params.early_stopping_rounds),
-        "model_type": "CatBoostClassifier",
+        "model_type": "SymmetricBoostedTrees",
         "threshold_method": "optimal_youden",
     }
     return FitOutcome(
