@@ -30,6 +30,10 @@ class ForestParams:
     feature_fraction: float = 0.3
     max_bins: int = 128
     seed: int = 42
+    # Larger node groups per pass, and cached node ids so deep levels do not
+    # re-walk every tree for every row.
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
 
 
 # 50 trees, depth 8, at least 10 rows per leaf, 30% of features per split, no bootstrap.
@@ -63,6 +67,8 @@ def fit_forest(train: DataFrame, features: list[str], label: str, weight_col: st
         maxBins=params.max_bins,
         seed=params.seed,
         impurity="gini",
+        maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids,
     )
     data = assemble(train.withColumn("__label", F.col(label).cast("double")), features)
     return rf.fit(data)
