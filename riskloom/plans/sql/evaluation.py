@@ -105,7 +105,7 @@ half AS (
          sum(CASE WHEN score > 0.5 THEN 0 ELSE pos END) AS fn, sum(CASE WHEN score > 0.5 THEN 0 ELSE neg END) AS tn
   FROM cnt GROUP BY run_id
 )
-SELECT run_id, 0.5 AS threshold, roc_auc, {METRICS} FROM half JOIN auc USING (run_id)
+SELECT run_id, CAST(0.5 AS DOUBLE) AS threshold, roc_auc, {METRICS} FROM half JOIN auc USING (run_id)
 """
 
 REPORT = """

@@ -75,7 +75,7 @@ s AS (
 )
 SELECT model_name, run_id,
        CASE WHEN d THEN 'default' ELSE 'optimal_youden' END AS threshold_method,
-       CASE WHEN d THEN 0.5 ELSE threshold_o END AS threshold,
+       CASE WHEN d THEN CAST(0.5 AS DOUBLE) ELSE threshold_o END AS threshold,
        CASE WHEN d THEN roc_auc_d ELSE roc_auc_o END AS roc_auc,
        CASE WHEN d THEN accuracy_d ELSE accuracy_o END AS accuracy,
        CASE WHEN d THEN precision_d ELSE precision_o END AS precision,
