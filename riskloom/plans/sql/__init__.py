@@ -5,8 +5,10 @@ their table names. Tests run them in DuckDB and compare with the Spark jobs.
 """
 
 from riskloom.plans.sql.cleaning import (
+    BALANCED_WEIGHTS_SQL,
     CATEGORY_LEVELS_SQL,
     CLASS_BALANCE_SQL,
+    DATASET_SHAPE_SQL,
     DISTINCT_CLEAN_ROWS_SQL,
     DISTINCT_ROWS_WITHOUT_ID_SQL,
     DUPLICATE_ROW_GROUPS_SQL,
@@ -16,6 +18,8 @@ from riskloom.plans.sql.cleaning import (
     ONE_HOT_INDICATORS_SQL,
     STRIPPED_LOWER_TEXT_SQL,
     UNMAPPED_FLAGS_SQL,
+    UNSCALED_FEATURES_SQL,
+    WRITTEN_SPLIT_COUNTS_SQL,
 )
 from riskloom.plans.sql.evaluation import (
     ACCURACY_AT_YOUDEN_SQL,
@@ -56,11 +60,15 @@ def reference_sql() -> dict[str, str]:
         "drop_duplicate_rows": DISTINCT_CLEAN_ROWS_SQL,
         "drop_if_present": DISTINCT_ROWS_WITHOUT_ID_SQL,
         "one_hot_encode": ONE_HOT_INDICATORS_SQL,
+        "split_features_label": UNSCALED_FEATURES_SQL,
         "category_levels": CATEGORY_LEVELS_SQL,
         "duplicate_row_groups": DUPLICATE_ROW_GROUPS_SQL,
         "unmapped_flag_values": UNMAPPED_FLAGS_SQL,
         "class_balance": CLASS_BALANCE_SQL,
         "loan_column_profile": LOAN_COLUMN_PROFILE_SQL,
+        "write_splits": WRITTEN_SPLIT_COUNTS_SQL,
+        "balanced_class_weights": BALANCED_WEIGHTS_SQL,
+        "dataset_shape": DATASET_SHAPE_SQL,
         "roc_curve": ROC_CURVE_SQL,
         "youden_threshold": YOUDEN_POINT_SQL,
         "apply_threshold": APPLY_YOUDEN_SQL,

@@ -120,3 +120,61 @@ SELECT raw_name,
        count(DISTINCT file_name) AS file_count
 FROM h GROUP BY raw_name
 """
+
+# Per-class training quotas of the 80/20 split: test gets ceil(n / 5) rows,
+# class c gets floor(n_c * n_train / n) training rows, and rows still missing
+# go to the classes with the largest remainders (ties: smaller label).
+SPLIT_QUOTAS = f"""
+d AS ({DISTINCT_CLEAN_ROWS_SQL}),
+c AS (SELECT defaulted, count(*) AS n_c FROM d GROUP BY defaulted),
+t AS (SELECT sum(n_c) AS n, sum(n_c) - (sum(n_c) + 4) // 5 AS n_train FROM c),
+q AS (
+  SELECT c.defaulted, c.n_c, t.n, t.n_train, (c.n_c * t.n_train) // t.n AS fl, (c.n_c * t.n_train) % t.n AS rem
+  FROM c, t
+),
+r AS (
+  SELECT *, n_train - sum(fl) OVER () AS short, row_number() OVER (ORDER BY rem DESC, defaulted) AS k FROM q
+),
+quota AS (
+  SELECT defaulted, n_c, n, n_train, CAST(fl + CASE WHEN k <= short THEN 1 ELSE 0 END AS BIGINT) AS train_rows FROM r
+)
+"""
+
+WRITTEN_SPLIT_COUNTS_SQL = f"""WITH {SPLIT_QUOTAS}
+SELECT 'train' AS split, defaulted, train_rows AS rows FROM quota
+UNION ALL SELECT 'test', defaulted, CAST(n_c - train_rows AS BIGINT) FROM quota
+"""
+
+BALANCED_WEIGHTS_SQL = f"""WITH {SPLIT_QUOTAS}
+SELECT defaulted, train_rows,
+       CAST(sum(train_rows) OVER () AS DOUBLE) / (count(*) OVER () * train_rows) AS weight_by_share,
+       CAST(max(train_rows) OVER () AS DOUBLE) / train_rows AS weight_by_max
+FROM quota
+"""
+
+DATASET_SHAPE_SQL = f"""WITH {SPLIT_QUOTAS}
+SELECT CAST(sum(train_rows) AS BIGINT) AS training_samples, CAST(sum(n_c - train_rows) AS BIGINT) AS test_samples,
+       CAST(24 AS INTEGER) AS feature_count
+FROM quota
+"""
+
+NUMERIC = ["age", "income", "loan_amount", "credit_score", "months_employed", "num_credit_lines", "interest_rate", "loan_term", "dti_ratio"]
+
+
+def _indicator_value(c: str, level: str) -> str:
+    import re
+
+    name = f"{c}_{re.sub('[^a-z0-9]+', '_', level)}"
+    quoted = level.replace("'", "''")
+    return f"CASE WHEN {c} = '{quoted}' THEN 1.0 ELSE 0.0 END AS {name}"
+
+
+UNSCALED_FEATURES_SQL = (
+    "SELECT loan_id AS row_id, "
+    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in NUMERIC)
+    + ", "
+    + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in FLAGS)
+    + ", "
+    + ", ".join(_indicator_value(c, lv) for c, lv in INDICATOR_LEVELS)
+    + f", defaulted FROM ({DISTINCT_CLEAN_ROWS_SQL})"
+)
