@@ -46,6 +46,8 @@ from pyspark.sql import types as T
 MISSING = -1
 # Below this many rows, per-job code generation costs more than it saves.
 SMALL_FIT_ROWS = 5_000_000
+# Reduce tasks of each per-level histogram aggregation.
+HISTOGRAM_PARTITIONS = 32
 # Logistic loss of label __y at margin __z, written stably (softplus form).
 LOSS_SQL = "log1p(exp(-abs(__z))) + greatest(__z, 0D) - __y * __z"
 # Type of the (node, feature, bin, g, h) entries summed for one tree level.
@@ -301,7 +303,8 @@ def fit_boosting(
     The per-level aggregations return a few thousand rows; adaptive query
     execution cannot improve their plans and only adds re-planning stages
     to each of the hundreds of small jobs, so it is switched off for the
-    duration of the fit. Each level's plan carries new split literals, so
+    duration of the fit, and the shuffle partition count is capped at
+    ``HISTOGRAM_PARTITIONS``. Each level's plan carries new split literals, so
     whole-stage code generation compiles a fresh class per job; below
     ``SMALL_FIT_ROWS`` rows that compile time exceeds the work, and
     interpreted evaluation is used instead. Both settings are restored
@@ -325,12 +328,16 @@ def _small_job_settings(spark, small_data: bool):
     last one to leave restores them.
     """
     global _settings_users, _settings_saved
-    wanted = {"spark.sql.adaptive.enabled": "false"}
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.codegen.wholeStage", "spark.sql.shuffle.partitions")
+    # The per-level results are at most nodes x features x bins rows: a few
+    # reduce tasks suffice however many map tasks feed them.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(min(partitions, HISTOGRAM_PARTITIONS))}
     if small_data:
         wanted["spark.sql.codegen.wholeStage"] = "false"
     with _settings_lock:
         if _settings_users == 0:
-            _settings_saved = {k: spark.conf.get(k, None) for k in ("spark.sql.adaptive.enabled", "spark.sql.codegen.wholeStage")}
+            _settings_saved = {k: spark.conf.get(k, None) for k in keys}
         _settings_users += 1
         for k, v in wanted.items():
             spark.conf.set(k, v)
