@@ -49,3 +49,32 @@ def test_run_metrics_stream_equals_batch(spark, small_dir, tmp_path):
     got = sorted(tuple(r) for r in streams.read_run_metrics(spark, f"{out}/t").collect())
     want = sorted(tuple(r) for r in run_metrics(runs, metrics).drop("log_count").collect())
     assert got == want
+
+
+def test_line_scoring_stream_scores_each_line_once(spark, small_dir, tmp_path):
+    from riskloom.plans import storage, training
+    from riskloom.sources import csv_lines
+
+    model = training.fit_lda(storage.stored_for_training(spark, small_dir)).model
+    lines = tables.loan_csv_lines(spark, small_dir)
+    first = lines.where((F.col("line_no") <= 40))
+    second = lines.where(F.col("line_no") > 40)
+    src = str(tmp_path / "src")
+    out = str(tmp_path / "out")
+    first.write.parquet(f"{src}/a")
+
+    def run():
+        stream = common.file_stream(spark, src + "/*", lines.schema)
+        streams.score_line_stream(spark, stream, model, f"{out}/scores", f"{out}/headers", f"{out}/ck")
+
+    run()
+    second.write.parquet(f"{src}/b")
+    run()
+    run()
+    got = streams.read_scored_lines(spark, f"{out}/scores")
+    assert got.count() == got.select("file_name", "line_no").distinct().count()
+    rows = csv_lines.as_loan_columns(csv_lines.ingest(lines)).drop("defaulted")
+    want = model.score_raw(rows, keep=["file_name", "line_no"]).select(
+        "file_name", "line_no", F.col("row_id").alias("loan_id"), "score"
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
