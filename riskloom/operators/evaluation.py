@@ -440,3 +440,35 @@ def approx_auc(
             "approx_auc"
         ),
     )
+
+
+def calibration_table(
+    scores: DataFrame,
+    group: list[str] | None = None,
+    label: str = "y_true",
+    score: str = "y_proba",
+    id_col: str | None = "loan_id",
+    n_bins: int = 10,
+) -> DataFrame:
+    """Mean predicted probability against observed default rate, by score bin per run.
+
+    Bins are cut at approximate quantiles of each run's scores (deciles by
+    default); a score equal to a cut goes to the lower bin. Same row rules as
+    the other evaluations: repeats once, null scores out. One aggregation for
+    the cuts and one for the bins, both combined map-side.
+    """
+    group = group or ["run_id"]
+    g = _cols(group)
+    clean = clean_scores(scores, group, label, score, id_col)
+    fractions = [i / n_bins for i in range(1, n_bins)]
+    cuts = clean.groupBy(*g).agg(F.percentile_approx(score, fractions, 10000).alias("__cuts"))
+    binned = clean.join(cuts, group).withColumn(
+        "__bin", F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(score))) + 1
+    )
+    return binned.groupBy(*g, F.col("__bin").cast("int").alias("score_bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.col(score)).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("default_rate"),
+        F.min(F.col(score)).alias("min_score"),
+        F.max(F.col(score)).alias("max_score"),
+    )

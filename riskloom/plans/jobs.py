@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, curves, encoding, tracking, weights
 from riskloom.operators.cleaning import clean_exprs
-from riskloom.operators.evaluation import Evaluation, approx_auc, flatten_report
+from riskloom.operators.evaluation import Evaluation, approx_auc, calibration_table, flatten_report
 from riskloom.operators.models import linear
 from riskloom.operators.models.boosting import quantile_edges_frame
 from riskloom.operators.schema import LOANS
@@ -241,6 +241,11 @@ def flatten_classification_report(spark: SparkSession, data_dir: str) -> DataFra
     return flatten_report(_scores(spark, data_dir).classification_report(0.5), ["run_id"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scoring run and score decile: rows, mean predicted probability and observed default rate."""
+    return calibration_table(tables.model_scores(spark, data_dir), ["run_id"])
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of every scoring run from a binned curve."""
     return approx_auc(tables.model_scores(spark, data_dir), ["run_id"])

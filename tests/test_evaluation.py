@@ -109,3 +109,18 @@ def test_report_has_four_rows_per_run_and_sixteen_values(spark):
     flat = flatten_report(rep, ["run_id"])
     keys = {r["metric_key"] for r in flat.where(F.col("run_id") == "tied").collect()}
     assert len(keys) == 16 and "class_macro avg_f1-score" in keys
+
+
+def test_calibration_deciles_match_exact_counts(spark):
+    from riskloom.operators.evaluation import calibration_table
+
+    # Made-up run: 200 distinct scores; every third row is a default.
+    rows = [("c", f"l{i}", 1 if i % 3 == 0 else 0, (i + 0.5) / 200) for i in range(200)]
+    df = spark.createDataFrame(rows, "run_id string, loan_id string, y_true int, y_proba double")
+    got = {r["score_bin"]: r for r in calibration_table(df).collect()}
+    assert sorted(got) == list(range(1, 11))
+    for b in range(1, 11):
+        members = [r for r in rows if (b - 1) * 20 <= rows.index(r) < b * 20]
+        assert got[b]["rows"] == 20
+        assert got[b]["default_rate"] == pytest.approx(sum(r[2] for r in members) / 20)
+        assert got[b]["mean_score"] == pytest.approx(sum(r[3] for r in members) / 20)
