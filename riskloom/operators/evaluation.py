@@ -319,6 +319,29 @@ class Evaluation:
             *class1_metrics(tp, fp, fn, tn),
         )
 
+    def cost_optimal(self, fp_cost: float = 1.0, fn_cost: float = 7.0) -> DataFrame:
+        """The ROC point with the lowest misclassification cost per run.
+
+        Cost = fp_cost * false positives + fn_cost * false negatives, over the
+        curve's points including the +inf start (predict nothing). Among equal
+        costs the highest threshold wins.
+        """
+        rows = curve(self.points, self.group)
+        cost = F.col("fp") * F.lit(float(fp_cost)) + (F.col("P") - F.col("tp")) * F.lit(float(fn_cost))
+        best = rows.groupBy(*_cols(self.group)).agg(
+            F.min(F.struct(cost.alias("c"), (-F.col("threshold")).alias("t"), "tp", "fp", "P", "N")).alias("b")
+        )
+        return best.select(
+            *_cols(self.group),
+            (-F.col("b.t")).alias("threshold"),
+            F.col("b.tp").alias("tp"),
+            F.col("b.fp").alias("fp"),
+            (F.col("b.P") - F.col("b.tp")).alias("fn"),
+            (F.col("b.N") - F.col("b.fp")).alias("tn"),
+            F.col("b.c").alias("cost"),
+            (F.col("b.c") / (F.col("b.P") + F.col("b.N"))).alias("cost_per_loan"),
+        )
+
     def apply_youden(self, id_col: str = "loan_id") -> DataFrame:
         """Every remaining scored row with predicted = 1 when score >= its run's cut-off."""
         cut = self.youden().select(*_cols(self.group), F.col("threshold").alias("__t"))

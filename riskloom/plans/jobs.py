@@ -241,6 +241,11 @@ def flatten_classification_report(spark: SparkSession, data_dir: str) -> DataFra
     return flatten_report(_scores(spark, data_dir).classification_report(0.5), ["run_id"])
 
 
+def cost_optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scoring run, the cut-off with the lowest cost when a missed default costs 7 false alarms."""
+    return _scores(spark, data_dir).cost_optimal(fp_cost=1.0, fn_cost=7.0)
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scoring run and score decile: rows, mean predicted probability and observed default rate."""
     return calibration_table(tables.model_scores(spark, data_dir), ["run_id"])

@@ -26,6 +26,7 @@ from riskloom.plans.sql.evaluation import (
     APPLY_YOUDEN_SQL,
     CLASSIFICATION_REPORT_SQL,
     CONFUSION_AT_YOUDEN_SQL,
+    COST_OPTIMAL_SQL,
     EVALUATE_AT_HALF_SQL,
     EVALUATE_AT_YOUDEN_SQL,
     F1_AT_YOUDEN_SQL,
@@ -83,6 +84,7 @@ def reference_sql() -> dict[str, str]:
         "classification_report": CLASSIFICATION_REPORT_SQL,
         "flatten_report": FLAT_REPORT_SQL,
         "stream_run_auc": ROC_AUC_SQL,
+        "cost_optimal_threshold": COST_OPTIMAL_SQL,
         "run_params": RUN_PARAMS_SQL,
         "run_metrics": RUN_METRICS_SQL,
         "stream_run_metrics": STREAMED_RUN_METRICS_SQL,

@@ -149,3 +149,12 @@ UNION ALL SELECT run_id, 'class_' || class_name || '_recall', recall FROM report
 UNION ALL SELECT run_id, 'class_' || class_name || '_f1-score', f1_score FROM report
 UNION ALL SELECT run_id, 'class_' || class_name || '_support', CAST(support AS DOUBLE) FROM report
 """
+
+COST_OPTIMAL_SQL = f"""WITH {SCORE_POINTS},
+costed AS (
+  SELECT c.run_id, threshold, tp, fp, P, N, CAST(fp AS DOUBLE) * 1.0 + CAST(P - tp AS DOUBLE) * 7.0 AS cost,
+         row_number() OVER (PARTITION BY c.run_id ORDER BY CAST(fp AS DOUBLE) * 1.0 + CAST(P - tp AS DOUBLE) * 7.0, threshold DESC) AS k
+  FROM curve c JOIN tot2 USING (run_id)
+)
+SELECT run_id, threshold, tp, fp, P - tp AS fn, N - fp AS tn, cost, cost / (P + N) AS cost_per_loan FROM costed WHERE k = 1
+"""

@@ -124,3 +124,11 @@ def test_calibration_deciles_match_exact_counts(spark):
         assert got[b]["rows"] == 20
         assert got[b]["default_rate"] == pytest.approx(sum(r[2] for r in members) / 20)
         assert got[b]["mean_score"] == pytest.approx(sum(r[3] for r in members) / 20)
+
+
+def test_cost_optimal_cutoff_on_tied_scores(spark):
+    ev = Evaluation(_scores(spark, {"tied": CASES["tied"], "constant": CASES["constant"]}))
+    got = {r["run_id"]: r for r in ev.cost_optimal(fp_cost=1.0, fn_cost=7.0).collect()}
+    assert (got["tied"]["threshold"], got["tied"]["tp"], got["tied"]["fp"], got["tied"]["cost"]) == (0.6, 4, 2, 2.0)
+    assert got["tied"]["cost_per_loan"] == pytest.approx(0.2)
+    assert (got["constant"]["threshold"], got["constant"]["cost"]) == (0.5, 2.0)
