@@ -495,3 +495,34 @@ def calibration_table(
         F.min(F.col(score)).alias("min_score"),
         F.max(F.col(score)).alias("max_score"),
     )
+
+
+def population_stability(reference: DataFrame, current: DataFrame, score: str = "score", n_bins: int = 10, floor: float = 1e-4) -> DataFrame:
+    """Population stability of a score between a reference and a current set of rows.
+
+    Bins are cut at approximate deciles of the reference scores; each bin
+    reports both sets' row counts and shares and its term
+    (current - reference) * ln(current / reference) of the stability index,
+    with shares floored at ``floor`` so empty bins stay finite. Null scores
+    are left out. One aggregation for the cuts, one for the bin counts.
+    """
+    fractions = [i / n_bins for i in range(1, n_bins)]
+    ref = reference.where(F.col(score).isNotNull()).select(F.col(score).alias("s"), F.lit("reference").alias("side"))
+    cur = current.where(F.col(score).isNotNull()).select(F.col(score).alias("s"), F.lit("current").alias("side"))
+    # The n_bins - 1 cut values are the only numbers that reach the driver.
+    cuts = ref.agg(F.percentile_approx("s", fractions, 10000).alias("c")).collect()[0]["c"] or []
+    bin_no = F.lit(1)
+    for c in cuts:
+        bin_no = bin_no + F.when(F.col("s") > F.lit(float(c)), F.lit(1)).otherwise(F.lit(0))
+    binned = ref.unionByName(cur).withColumn("score_bin", bin_no.cast("int"))
+    counts = binned.groupBy("score_bin").agg(
+        F.count_if(F.col("side") == "reference").alias("reference_rows"),
+        F.count_if(F.col("side") == "current").alias("current_rows"),
+    )
+    everyone = Window.partitionBy()
+    ref_share = F.col("reference_rows") / F.sum("reference_rows").over(everyone)
+    cur_share = F.col("current_rows") / F.sum("current_rows").over(everyone)
+    out = counts.select("score_bin", "reference_rows", "current_rows", ref_share.alias("reference_share"), cur_share.alias("current_share"))
+    r = F.greatest(F.col("reference_share"), F.lit(floor))
+    c = F.greatest(F.col("current_share"), F.lit(floor))
+    return out.withColumn("psi_term", (c - r) * F.log(c / r))

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, curves, encoding, tracking, weights
 from riskloom.operators.cleaning import clean_exprs
-from riskloom.operators.evaluation import Evaluation, approx_auc, calibration_table, flatten_report
+from riskloom.operators.evaluation import (
+    Evaluation,
+    approx_auc,
+    calibration_table,
+    flatten_report,
+    population_stability,
+)
 from riskloom.operators.models import linear
 from riskloom.operators.models.boosting import quantile_edges_frame
 from riskloom.operators.schema import LOANS
@@ -562,3 +568,13 @@ def stream_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = f"{root}/streams/score_loans"
     streams.score_line_stream(spark, lines, model, f"{base}/scores", f"{base}/headers", f"{base}/checkpoint", LOANS.label)
     return streams.read_scored_lines(spark, f"{base}/scores")
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stability of the LDA score between its test rows and newly delivered loans, by reference decile."""
+    stored = _stored(spark, data_dir)
+    model = training.fit_lda(stored).model
+    reference = model.score_prepared(stored.test())
+    rows = csv_lines.as_loan_columns(csv_lines.ingest(tables.loan_csv_lines(spark, data_dir)), LOANS.label)
+    current = model.score_raw(rows.drop(LOANS.label), keep=["file_name", "line_no"])
+    return population_stability(reference, current, "score")

@@ -132,3 +132,15 @@ def test_cost_optimal_cutoff_on_tied_scores(spark):
     assert (got["tied"]["threshold"], got["tied"]["tp"], got["tied"]["fp"], got["tied"]["cost"]) == (0.6, 4, 2, 2.0)
     assert got["tied"]["cost_per_loan"] == pytest.approx(0.2)
     assert (got["constant"]["threshold"], got["constant"]["cost"]) == (0.5, 2.0)
+
+
+def test_population_stability_terms(spark):
+    from riskloom.operators.evaluation import population_stability
+
+    ref = spark.createDataFrame([(i / 100,) for i in range(100)], "score double")
+    same = population_stability(ref, ref).collect()
+    assert len(same) == 10 and all(abs(r["psi_term"]) < 1e-12 for r in same)
+    shifted = spark.createDataFrame([(0.95 + i / 10000,) for i in range(50)] + [(None,)], "score double")
+    rows = {r["score_bin"]: r for r in population_stability(ref, shifted).collect()}
+    assert rows[10]["current_rows"] == 50 and rows[10]["current_share"] == 1.0
+    assert sum(r["psi_term"] for r in rows.values()) > 1.0
