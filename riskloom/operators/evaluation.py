@@ -297,14 +297,14 @@ class Evaluation:
         """tp, fp, fn, tn per run when predicting 1 above (or at) a fixed cut-off."""
         s = F.col("score")
         hit = s > F.lit(cutoff) if strict else s >= F.lit(cutoff)
-        agg = self.counts.groupBy(*_cols(self.group)).agg(
+        # Two-class runs: the persisted points already hold per-score counts.
+        source = self.points if two_class_only else self.counts
+        agg = source.groupBy(*_cols(self.group)).agg(
             F.sum(F.when(hit, F.col("pos")).otherwise(0)).alias("tp"),
             F.sum(F.when(hit, F.col("neg")).otherwise(0)).alias("fp"),
             F.sum(F.when(~hit, F.col("pos")).otherwise(0)).alias("fn"),
             F.sum(F.when(~hit, F.col("neg")).otherwise(0)).alias("tn"),
         )
-        if two_class_only:
-            agg = agg.join(two_class(self.totals).select(*_cols(self.group)), self.group)
         return agg
 
     def at_default(self, cutoff: float = 0.5) -> DataFrame:
