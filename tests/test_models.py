@@ -79,3 +79,21 @@ def test_ensemble_scores_match_between_numpy_and_bins(spark):
     x = np.array([[0.1, -2.0], [0.1, 0.0], [0.9, 5.0], [np.nan, -3.0], [np.nan, np.nan]])
     m = ens.margin_numpy(x)
     assert list(m) == pytest.approx([-0.2, 0.1, 0.3, -0.2, 0.1])
+
+
+def test_symmetric_trees_share_one_split_per_level(spark):
+    rng = np.random.default_rng(11)
+    n = 400
+    x = rng.normal(size=(n, 3))
+    y = ((x[:, 0] > 0) ^ (x[:, 1] > 0.5)).astype(int)
+    rows = [(f"r{i}", float(a), float(b), float(c), int(t), "train" if i < 320 else "test") for i, ((a, b, c), t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "id string, a double, b double, c double, y int, split string")
+    params = boosting.BoostingParams(n_rounds=3, max_depth=3, reg_lambda=3.0, symmetric=True, row_fraction=0.8)
+    res = boosting.fit_boosting(df, ["a", "b", "c"], "y", F.col("split") == "train", F.lit(1.0), "id", params)
+    for tree in res.model.trees:
+        for level in range(3):
+            nodes = [n for n in tree.splits if 2**level - 1 <= n < 2 ** (level + 1) - 1]
+            assert len(nodes) == 2**level
+            assert len({tree.splits[n] for n in nodes}) == 1
+        assert len(tree.leaves) == 8
+    assert len(res.eval_loss) == res.rounds_trained == 3
