@@ -97,3 +97,15 @@ def test_symmetric_trees_share_one_split_per_level(spark):
             assert len({tree.splits[n] for n in nodes}) == 1
         assert len(tree.leaves) == 8
     assert len(res.eval_loss) == res.rounds_trained == 3
+
+
+def test_unreachable_child_hessian_gives_single_leaf_with_newton_value(spark):
+    rows = [(f"r{i}", float(i % 7), int(i % 3 == 0), "train") for i in range(90)] + [("t0", 1.0, 0, "test"), ("t1", 2.0, 1, "test")]
+    df = spark.createDataFrame(rows, "id string, a double, y int, split string")
+    params = boosting.BoostingParams(n_rounds=1, max_depth=4, learning_rate=0.1, reg_lambda=1.0, min_child_hessian=1e9)
+    res = boosting.fit_boosting(df, ["a"], "y", F.col("split") == "train", F.lit(1.0), "id", params)
+    tree = res.model.trees[0]
+    assert tree.splits == {}
+    y = np.array([r[2] for r in rows[:90]], dtype=float)
+    G, H = (0.5 - y).sum(), 0.25 * len(y)
+    assert tree.leaves[0] == pytest.approx(-0.1 * G / (H + 1.0))
