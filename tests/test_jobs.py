@@ -69,3 +69,12 @@ def test_forest_scores_are_probabilities_and_repeatable(stored):
 def test_predict_label_is_strict_at_half(spark, small_dir):
     rows = jobs.predict_label(spark, small_dir).collect()
     assert all((r["predicted"] == 1) == (r["score"] > 0.5) for r in rows if r["score"] is not None)
+
+
+def test_reruns_leave_one_complete_copy(spark, small_dir):
+    first = sorted(tuple(r) for r in jobs.ingest_loan_csv(spark, small_dir).collect())
+    second = sorted(tuple(r) for r in jobs.ingest_loan_csv(spark, small_dir).collect())
+    assert first == second and len(first) == len({(r[0], r[1]) for r in first})
+    a = jobs.preprocess_loans(spark, small_dir).count()
+    b = jobs.preprocess_loans(spark, small_dir)
+    assert b.count() == a == b.select("row_id", "split").distinct().count()
