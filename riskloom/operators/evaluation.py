@@ -438,16 +438,22 @@ def approx_auc(
     group = group or ["run_id"]
     g = _cols(group)
     clean = clean_scores(scores, group, label, score, id_col)
-    totals = two_class(class_totals(clean, group, label))
-    rng = clean.groupBy(*g).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
+    y = F.col(label).cast("long")
+    stats = two_class(
+        clean.groupBy(*g).agg(
+            F.sum(y).alias("P"),
+            (F.count(F.lit(1)) - F.sum(y)).alias("N"),
+            F.min(score).alias("__lo"),
+            F.max(score).alias("__hi"),
+        )
+    )
     span = F.col("__hi") - F.col("__lo")
-    binned = clean.join(totals.join(rng, group), group).withColumn(
+    binned = clean.join(stats, group).withColumn(
         "__bin",
         F.when(span == 0, F.lit(0)).otherwise(
             F.least(F.floor((F.col(score) - F.col("__lo")) / span * n_bins), F.lit(n_bins - 1)).cast("int")
         ),
     )
-    y = F.col(label).cast("long")
     per_bin = binned.groupBy(*g, "__bin", "P", "N").agg(
         F.sum(y).alias("pos"), (F.count(F.lit(1)) - F.sum(y)).alias("neg")
     )
