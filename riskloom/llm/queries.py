@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.bpe_codec import decode_ids, encode_texts
+from riskloom.llm.packing import pack_documents
+from riskloom.llm.quality_classifier import score_quality
+from riskloom.llm.quality_rules import judge_documents
 from riskloom.llm.simhash_dedup import near_duplicate_groups
 from riskloom.llm.substring_dedup import remove_repeated_passages
+from riskloom.llm.token_counts import count_tokens
+from riskloom.llm.toxicity import score_toxicity
 from riskloom.sources.tables import read_table
 
 
@@ -25,3 +31,54 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near-duplicates it belongs to."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact token count of each document, whether it exceeds 1,024 tokens, and how much of it would fit."""
+    return count_tokens(_documents(spark, data_dir), limit=1024)
+
+
+def encoded_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the text decoded from them."""
+    decoded = decode_ids(encode_texts(_documents(spark, data_dir)))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and placed into training sequences of 2,048 tokens."""
+    packed = pack_documents(_documents(spark, data_dir))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts behind the quality rules and the rules' verdict on each document."""
+    return judge_documents(_documents(spark, data_dir))
+
+
+def _held_out() -> Column:
+    """A quarter of all documents, by id, whose labels no classifier sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents that classifiers may learn from."""
+    return read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _scored(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic; from 0.3 on it is predicted toxic."""
+    return _scored(score_toxicity(_documents(spark, data_dir), training_labels(spark, data_dir, "toxic")), 0.3)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality; from 0.7 on it is predicted good."""
+    return _scored(score_quality(_documents(spark, data_dir), training_labels(spark, data_dir, "quality")), 0.7)
