@@ -11,7 +11,7 @@ that it has not seen makes its output a probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.labelled import adam, labelled_sample, sigmoid
-from riskloom.llm.scratch import Scratch
 from riskloom.llm.words import Texts, per_text, pieces
 
 #: Slots for words and as many for forms; with ``DIMENSIONS`` this bounds the table of word vectors.
@@ -75,30 +74,20 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
-def document_vectors(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``features`` of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(vectors.astype(np.float32))
-
-    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch, texts in pieces(batches):
-            words, bounds = _terms(texts), texts.word_bounds
-            size = np.maximum(texts.n_words, 1)[:, None]
-            pooled = []
-            for kind in (0, 1):
-                sums = np.concatenate([np.zeros((1, DIMENSIONS)), np.cumsum(table[words[kind]], axis=0, dtype=np.float64)])
-                pooled.append((sums[bounds[1:]] - sums[bounds[:-1]]) / size)
-            same = np.zeros(len(texts.starts), bool)
-            same[1:] = texts.hashes[1:] == texts.hashes[:-1]
-            keys = np.unique(np.stack([texts.text_of_word.astype(np.uint64), texts.hashes]), axis=1)[0].astype(np.int64)
-            distinct = np.bincount(keys, minlength=len(texts))
-            measures = [per_text(same, bounds)[:, None] / size, distinct[:, None] / size, np.log(size)]
-            features = np.concatenate([*pooled, *measures], axis=1).astype(np.float32)
-            column = pa.array(list(features), pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), column], ["doc_id", "features"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(pool, f"doc_id {kind}, features array<float>")
+def document_features(texts: Texts, table: np.ndarray) -> np.ndarray:
+    """Means of the word vectors in ``table``, and how much the words repeat, for each text."""
+    words, bounds = _terms(texts), texts.word_bounds
+    size = np.maximum(texts.n_words, 1)[:, None]
+    pooled = []
+    for kind in (0, 1):
+        sums = np.concatenate([np.zeros((1, DIMENSIONS)), np.cumsum(table[words[kind]], axis=0, dtype=np.float64)])
+        pooled.append((sums[bounds[1:]] - sums[bounds[:-1]]) / size)
+    same = np.zeros(len(texts.starts), bool)
+    same[1:] = texts.hashes[1:] == texts.hashes[:-1]
+    order = np.lexsort((texts.hashes, texts.text_of_word))
+    new = np.ones(len(order), bool)
+    new[1:] = (texts.hashes[order[1:]] != texts.hashes[order[:-1]]) | (texts.text_of_word[order[1:]] != texts.text_of_word[order[:-1]])
+    return np.concatenate([*pooled, per_text(same, bounds)[:, None] / size, per_text(new, bounds)[:, None] / size, np.log(size)], axis=1)
 
 
 @dataclass
@@ -149,6 +138,32 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 24, steps: int = 150
     return model
 
 
+def fit_quality(docs: DataFrame, labels: DataFrame) -> Callable[[Texts], np.ndarray]:
+    """A function from texts to their probabilities of being of good quality."""
+    table = word_vectors(docs)
+    sample = dict(tuple(row) for row in labelled_sample(labels).collect())
+    shared = docs.sparkSession.sparkContext.broadcast((table, np.array(sorted(sample), np.int64)))
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, known = shared.value
+        for batch in batches:
+            wanted = np.isin(batch.column("doc_id").to_numpy(zero_copy_only=False), known)
+            for part, texts in pieces(iter([batch.filter(pa.array(wanted))])):
+                column = pa.array(list(document_features(texts, vectors)), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), column], ["doc_id", "features"])
+
+    rows = docs.select("doc_id", "text").mapInArrow(pool, "doc_id long, features array<double>").collect()
+    x = np.array([row.features for row in rows]).reshape(-1, 2 * DIMENSIONS + 3)
+    model = fit_network(x, np.array([sample[row.doc_id] for row in rows], np.float64))
+    fitted = docs.sparkSession.sparkContext.broadcast((table, model))
+
+    def probabilities(texts: Texts) -> np.ndarray:
+        vectors, network = fitted.value
+        return network.probabilities(document_features(texts, vectors))
+
+    return probabilities
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score``, the probability that a document is of good quality.
 
@@ -158,16 +173,26 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     other. Without labels of both classes all scores are equal. Other columns
     of ``docs`` are ignored.
     """
-    vectors = Scratch(docs.sparkSession, "quality").write(document_vectors(docs, word_vectors(docs)))
-    sample = vectors.join(labelled_sample(labels), "doc_id").select("features", "label").collect()
-    width = 2 * DIMENSIONS + 3
-    x = np.array([row.features for row in sample], np.float64).reshape(-1, width)
-    model = fit_network(x, np.array([row.label for row in sample], np.float64))
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    probabilities = fit_quality(docs, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.column("features").flatten().to_numpy().reshape(-1, width)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.probabilities(rows))], ["doc_id", "score"])
+        for batch, texts in pieces(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(probabilities(texts))], ["doc_id", "score"])
+
+    return docs.mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good_texts(docs: DataFrame, corpus: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns included, whose score is ``threshold`` or more.
+
+    The classifier learns from ``corpus``, which may hold documents that earlier
+    steps have taken out of ``docs``; see ``score_quality``.
+    """
+    probabilities = fit_quality(corpus.select(F.col("doc_id").cast("long"), "text"), labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in pieces(batches):
+            yield batch.filter(pa.array(probabilities(texts) >= threshold))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return vectors.mapInArrow(score, f"doc_id {kind}, score double")
+    return docs.mapInArrow(keep, docs.schema)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.bpe_codec import decode_ids, encode_texts
+from riskloom.llm.context_tree import score_texts
+from riskloom.llm.embedding_dedup import link_similar_vectors
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality_classifier import score_quality
 from riskloom.llm.quality_rules import judge_documents
@@ -82,3 +84,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality; from 0.7 on it is predicted good."""
     return _scored(score_quality(_documents(spark, data_dir), training_labels(spark, data_dir, "quality")), 0.7)
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of the corpus, by id; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = score_texts(_documents(spark, data_dir), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each vector to others of cosine 0.9 or more, and the group they form; its first vector is kept."""
+    linked = link_similar_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
