@@ -59,6 +59,12 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix((sums[width:] - sums[:-width]) * powers(n, inverse=True))
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of values from ``starts`` to ``ends``."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(len(values)), dtype=np.uint64)]) if len(values) else np.zeros(1, np.uint64)
+    return mix((sums[ends] - sums[starts]) * powers(len(values) + 1, inverse=True)[starts] + (ends - starts).astype(np.uint64))
+
+
 def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``flags`` between consecutive ``bounds``."""
     sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
