@@ -28,7 +28,7 @@ DEPTH = 5
 #: Entries of a broadcast lookup table at most.
 TABLE_ROWS = 1 << 20
 #: Counts that a task holds before it hands them on.
-_HELD = 1 << 20
+_HELD = 1 << 19
 _WORD, _RUN = 0, 1
 #: Stands for the end of a text among the word hashes.
 _END = np.uint64(0x5DEECE66D)
@@ -180,9 +180,9 @@ class _Table:
     """Values by 64-bit key, for many keys at a time."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self._shift = np.uint64(64 - max(8, len(keys).bit_length() + 2))
+        self._shift = np.uint64(64 - max(8, len(keys).bit_length() + 1))
         slots = 1 << int(64 - self._shift)
-        self._keys, self._values = np.zeros(slots, np.uint64), np.full(slots, np.nan)
+        self._keys, self._values = np.zeros(slots, np.uint64), np.full(slots, np.nan, np.float32)
         at = mix(keys) >> self._shift
         self._keys[at], self._values[at] = keys, values
         other = self._keys[at] != keys  # lost their slot to another key
