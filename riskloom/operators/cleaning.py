@@ -9,6 +9,8 @@ holds a large share of the table sends at most one row per partition.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,9 +82,10 @@ def clean_exprs(df: DataFrame, schema: LoanSchema = LOANS) -> list[Column]:
     return out
 
 
-def clean_rows(df: DataFrame, schema: LoanSchema = LOANS) -> DataFrame:
-    """Normalise text, map flags and read NaN as null, keeping every row."""
-    return df.select(*[e.alias(n) for e, n in zip(clean_exprs(df, schema), df.columns)])
+def clean_rows(df: DataFrame, schema: LoanSchema = LOANS, untouched: Collection[str] = ()) -> DataFrame:
+    """Normalise text, map flags and read NaN as null, keeping every row and all ``untouched`` columns as they are."""
+    cleaned = zip(clean_exprs(df, schema), df.columns, strict=True)
+    return df.select(*[F.col(f"`{n}`") if n in untouched else e.alias(n) for e, n in cleaned])
 
 
 def drop_duplicate_rows(df: DataFrame, schema: LoanSchema = LOANS) -> DataFrame:

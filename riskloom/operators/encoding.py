@@ -7,8 +7,7 @@ indicator named ``<column>_<level>`` with each run of characters outside
 level unseen at fit time gives all false too.
 
 Fitting is one aggregation over an unpivoted (column, level) view; only the
-level table, whose size is bounded by ``max_levels`` per column, reaches the
-driver. Encoding is then a projection with literal comparisons.
+distinct levels reach the driver. Encoding is then a projection with literal comparisons.
 """
 
 from __future__ import annotations
@@ -21,8 +20,6 @@ from pyspark.sql import functions as F
 from riskloom.functions.text import level_suffix, level_suffix_col
 from riskloom.operators.schema import LOANS
 
-MAX_LEVELS = 10_000
-
 
 def level_counts(df: DataFrame, columns: tuple[str, ...] = LOANS.categoricals) -> DataFrame:
     """(column_name, level, row_count) for every non-null level of each column."""
@@ -62,27 +59,14 @@ class CategoryLevels:
         return cls(tuple(data["columns"]), {k: list(v) for k, v in data["levels"].items()})
 
 
-def fit_levels(
-    df: DataFrame, columns: tuple[str, ...] = LOANS.categoricals, max_levels: int = MAX_LEVELS
-) -> CategoryLevels:
+def fit_levels(df: DataFrame, columns: tuple[str, ...] = LOANS.categoricals) -> CategoryLevels:
     """Learn sorted levels per column from all rows of ``df``.
 
-    Raises when a column has more than ``max_levels`` levels (the level table is
-    collected) or when two levels of one column give the same indicator name.
+    Raises when two levels of one column give the same indicator name.
     """
-    # The distinct (column, level) table is kept for the two small steps that
-    # read it: count levels per column, then fetch the lists within the bound.
-    table = level_counts(df, columns).persist()
-    try:
-        sizes = {r["column_name"]: r["count"] for r in table.groupBy("column_name").count().collect()}
-        too_many = {c: n for c, n in sizes.items() if n > max_levels}
-        if too_many:
-            raise ValueError(f"too many category levels to encode: {too_many}")
-        rows: dict[str, list[str]] = {}
-        for r in table.select("column_name", "level").collect():
-            rows.setdefault(r["column_name"], []).append(r["level"])
-    finally:
-        table.unpersist()
+    rows: dict[str, list[str]] = {}
+    for r in level_counts(df, columns).select("column_name", "level").collect():
+        rows.setdefault(r["column_name"], []).append(r["level"])
     levels: dict[str, list[str]] = {}
     for c in columns:
         # Spark sorts strings by UTF-8 bytes, which is code-point order; sort

@@ -38,8 +38,11 @@ def clean_scores(
     label: str = "y_true",
     score: str = "y_proba",
     id_col: str | None = "loan_id",
+    repeats: bool = False,
 ) -> DataFrame:
-    """Drop exact repeats and rows without a score."""
+    """Drop rows without a score and, unless ``repeats`` count, exact repeats."""
+    if repeats:
+        return scores.select(*_cols([*group, label, score])).where(F.col(score).isNotNull())
     keep = group + ([id_col] if id_col else []) + [label, score]
     return scores.select(*_cols(keep)).dropDuplicates().where(F.col(score).isNotNull())
 
@@ -242,11 +245,12 @@ class Evaluation:
         score: str = "y_proba",
         id_col: str | None = "loan_id",
         n_buckets: int = 64,
+        repeats: bool = False,
     ):
         self.group = group or ["run_id"]
         self.label = label
         self.score = score
-        self.clean = clean_scores(scores, self.group, label, score, id_col)
+        self.clean = clean_scores(scores, self.group, label, score, id_col, repeats)
         self.totals = class_totals(self.clean, self.group, label)
         self.counts = score_counts(self.clean, self.group, label, score)
         self.n_buckets = n_buckets
@@ -426,37 +430,35 @@ def approx_auc(
     label: str = "y_true",
     score: str = "y_proba",
     id_col: str | None = "loan_id",
-    n_bins: int = 16384,
+    n_cuts: int = 300,
 ) -> DataFrame:
-    """ROC AUC from a coarsened curve: scores binned to ``n_bins`` equal-width bins per run.
+    """ROC AUC from a coarsened curve, within ``1 / (2 * n_cuts)`` and the error of the quantiles.
 
-    Cheaper than the exact curve: one aggregation to (run, bin) counts with at
-    most ``n_bins`` rows per run, then running sums over that small table.
-    Pairs inside one bin count as ties, which bounds the error by the share of
-    positive-negative pairs that share a bin.
+    Scores are cut at approximate quantiles of the positives and of the
+    negatives, so no bin holds more than ``1 / n_cuts`` of either class, however
+    the scores are spread. A score that equals a cut has a bin of its own, which
+    keeps heavy ties exact. Pairs inside one bin count as ties.
     """
     group = group or ["run_id"]
     g = _cols(group)
+    counts = score_counts(clean_scores(scores, group, label, score, id_col), group, label, score)
+    fractions = F.array(*[F.lit(i / n_cuts) for i in range(1, n_cuts)])
+
+    def cuts(side: str) -> Column:
+        return F.percentile_approx(F.when(F.col(side) > 0, F.col("score")), fractions, 10000)
+
     clean = clean_scores(scores, group, label, score, id_col)
-    y = F.col(label).cast("long")
+    sides = clean.select(*g, F.col(score).alias("score"), F.col(label).alias("pos"), (1 - F.col(label)).alias("neg"))
     stats = two_class(
-        clean.groupBy(*g).agg(
-            F.sum(y).alias("P"),
-            (F.count(F.lit(1)) - F.sum(y)).alias("N"),
-            F.min(score).alias("__lo"),
-            F.max(score).alias("__hi"),
+        sides.groupBy(*g).agg(
+            F.sum(F.col("pos").cast("long")).alias("P"),
+            F.sum(F.col("neg").cast("long")).alias("N"),
+            F.array_sort(F.array_distinct(F.concat(F.coalesce(cuts("pos"), F.array()), F.coalesce(cuts("neg"), F.array())))).alias("__cuts"),
         )
     )
-    span = F.col("__hi") - F.col("__lo")
-    binned = clean.join(stats, group).withColumn(
-        "__bin",
-        F.when(span == 0, F.lit(0)).otherwise(
-            F.least(F.floor((F.col(score) - F.col("__lo")) / span * n_bins), F.lit(n_bins - 1)).cast("int")
-        ),
-    )
-    per_bin = binned.groupBy(*g, "__bin", "P", "N").agg(
-        F.sum(y).alias("pos"), (F.count(F.lit(1)) - F.sum(y)).alias("neg")
-    )
+    below = F.size(F.filter("__cuts", lambda c: c < F.col("score")))
+    binned = counts.join(stats, group).withColumn("__bin", 2 * below + F.array_contains("__cuts", F.col("score")).cast("int"))
+    per_bin = binned.groupBy(*g, "__bin", "P", "N").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     w = Window.partitionBy(*g).orderBy(F.desc("__bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bin = per_bin.withColumn("tp", F.sum("pos").over(w))
     num = F.sum(F.col("neg").cast(DEC) * (F.lit(2) * F.col("tp") - F.col("pos")).cast(DEC))

@@ -290,8 +290,9 @@ def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of each model's latest finished run, upserted by model name."""
     summary = tracking.metrics_summary(tables.tracked_runs(spark, data_dir), tables.tracked_metrics(spark, data_dir))
-    path = f"{job_root(spark, data_dir)}/tracker/summary"
-    runstore.upsert_summary(spark, summary, path)
+    path = f"{job_root(spark, data_dir)}/tracker/tracked_summary"
+    ends = tables.tracked_runs(spark, data_dir).select("run_id", "end_time")
+    runstore.upsert_summary(spark, summary.join(ends, "run_id"), path)
     return runstore.read_summary(spark, path).join(summary.select("model_name"), "model_name", "left_semi")
 
 
@@ -404,6 +405,10 @@ def fit_symmetric_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row scores of symmetric boosted trees with early stopping; keeps the test loss curve."""
     out = training.fit_symmetric_boosting(_stored(spark, data_dir))
     _curve_table(spark, data_dir, "symmetric_boosting_test_logloss", out.curves["test_logloss"])
+    rounds = [(int(out.extra_metrics["best_iteration"]), int(out.extra_metrics["rounds_trained"]))]
+    spark.createDataFrame(rounds, "kept_rounds int, rounds_trained int").write.mode("overwrite").parquet(
+        f"{job_root(spark, data_dir)}/curves/symmetric_boosting_rounds"
+    )
     return out.test_scores.select(prep.ROW_ID, LOANS.label, "score")
 
 
@@ -465,7 +470,7 @@ def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the written training and test rows back, features and label in one row."""
-    return _written(spark, data_dir).rows
+    return storage.stored_or_prepared(spark, data_dir).rows
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,8 +538,8 @@ def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scored.select("file_name", "line_no", F.col(prep.ROW_ID).alias(LOANS.id_col), "score")
     target = f"{root}/scores/new_loans"
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(target)
-    files = out.select("file_name").distinct()
-    return spark.read.parquet(target).join(files, "file_name", "left_semi").select(
+    files = tables.loan_csv_lines(spark, data_dir).select("file_name").distinct()
+    return spark.read.schema(out.schema).parquet(target).join(files, "file_name", "left_semi").select(
         "file_name", "line_no", LOANS.id_col, "score"
     )
 

@@ -51,8 +51,8 @@ class LoanModel:
         raise ValueError(f"unknown model kind {self.kind!r}")
 
     def prepare_raw(self, raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
-        """Clean, encode with the saved levels and scale with the saved statistics."""
-        cleaned = clean_rows(raw, self.schema)
+        """Clean, encode with the saved levels and scale with the saved statistics; ``keep`` passes through unchanged."""
+        cleaned = clean_rows(raw, self.schema, untouched=keep or ())
         encoded = encode_features(cleaned, self.levels, self.schema, extra=keep)
         return apply_scaler(encoded, self.scaler)
 

@@ -28,6 +28,10 @@ from riskloom.session import job_root
 from riskloom.sources import tables
 
 
+#: Raise this when preparation changes what it writes, so that older copies are not used again.
+PREPARATION_VERSION = 2
+
+
 @dataclass
 class StoredPreparation:
     rows: DataFrame
@@ -86,16 +90,26 @@ def prepare_and_store(spark: SparkSession, data_dir: str, path: str | None = Non
 
 def input_fingerprint(raw: DataFrame) -> str:
     """A digest of the input rows: count and two seeded sums of row hashes (one pass)."""
-    cols = [F.col(f"`{c}`") for c in raw.columns]
+    # A hash skips nulls, so where they stand is hashed too.
+    cols = [F.col(f"`{c}`") for c in raw.columns] + [F.col(f"`{c}`").isNull() for c in raw.columns]
     r = raw.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(F.lit(1), *cols).cast("decimal(38,0)")).alias("a"),
         F.sum(F.xxhash64(F.lit(2), *cols).cast("decimal(38,0)")).alias("b"),
     ).collect()[0]
-    text = f"{r['n']}:{r['a']}:{r['b']}:{','.join(raw.columns)}"
+    text = f"{PREPARATION_VERSION}:{r['n']}:{r['a']}:{r['b']}:{','.join(raw.columns)}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def stored_or_prepared(spark: SparkSession, data_dir: str) -> StoredPreparation:
+    """What the last write left, as it is; prepares and writes the rows only where there is nothing."""
+    path = prepared_path(spark, data_dir)
+    try:
+        return load_prepared(spark, path)
+    except AnalysisException:
+        return prepare_and_store(spark, data_dir, path)
+
+
 def stored_for_training(spark: SparkSession, data_dir: str) -> StoredPreparation:
     """Prepared rows for model fitting, prepared once per distinct input content.
 

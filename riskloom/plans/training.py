@@ -235,7 +235,7 @@ FITTERS = {
 def evaluate_scores(scores: DataFrame, run_id: str, optimal: bool) -> DataFrame:
     """One row: threshold, AUC and class-1 metrics of the test scores."""
     tagged = scores.withColumn("run_id", F.lit(run_id))
-    ev = Evaluation(tagged, ["run_id"], label=LABEL, score="score", id_col=ROW_ID)
+    ev = Evaluation(tagged, ["run_id"], label=LABEL, score="score", repeats=True)
     return ev.optimal() if optimal else ev.at_default(0.5)
 
 
@@ -266,7 +266,7 @@ class RunRecorder:
                 curve_rows, "run_id string, curve string, round int, logloss double"
             ).write.mode("append").parquet(f"{self.root}/curves")
         model.save(spark, f"{self.root}/models/{run_id}")
-        runstore.upsert_summary(spark, summary, f"{self.root}/summary")
+        runstore.upsert_summary(spark, summary.withColumn("end_time", F.lit(end)), f"{self.root}/summary")
 
 
 def train_and_record(
@@ -296,7 +296,7 @@ def train_and_record(
         )
     if family is LOGISTIC:
         tagged = outcome.test_scores.withColumn("run_id", F.lit(run_id))
-        report = Evaluation(tagged, ["run_id"], label=LABEL, score="score", id_col=ROW_ID).classification_report(0.5)
+        report = Evaluation(tagged, ["run_id"], label=LABEL, score="score", repeats=True).classification_report(0.5)
         for r in flatten_report(report, ["run_id"]).collect():
             metrics[r["metric_key"]] = r["metric_value"]
     if family is not LOGISTIC and family is not FOREST:

@@ -68,9 +68,11 @@ def job_root(spark: SparkSession, data_dir: str) -> str:
     """Output folder for jobs reading one input folder.
 
     Runs over different input folders keep separate outputs; the folder name
-    carries a short digest of the input path.
+    carries a short digest of the input path. A URI counts as it is given, a
+    plain path as an absolute one.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    full = data_dir.rstrip("/") if ":" in data_dir.split("/")[0] else os.path.abspath(data_dir)
+    tag = hashlib.sha1(full.encode()).hexdigest()[:10]
     base = os.path.basename(os.path.normpath(data_dir)) or "data"
     return f"{workspace(spark)}/{base}-{tag}"
 

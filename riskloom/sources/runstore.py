@@ -15,13 +15,18 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.operators.tracking import SUMMARY_COLUMNS
+from riskloom.session import cut_lineage
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None. With a ``schema``, partition values keep its types: run id ``007`` stays text."""
     try:
-        return spark.read.parquet(path)
+        found = spark.read.parquet(path)
+        return found if schema is None else spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
@@ -44,8 +49,14 @@ def upsert_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def upsert_summary(spark: SparkSession, summary: DataFrame, path: str) -> None:
-    """Upsert summaries keyed by model name: the given rows replace earlier ones."""
-    upsert_partitions(summary.select(*SUMMARY_COLUMNS), path, "model_name")
+    """Upsert summaries keyed by model name; of two runs the one with the later ``end_time`` stays."""
+    rows = summary.select(*SUMMARY_COLUMNS, "end_time")
+    stored = read_if_exists(spark, path, rows.schema)
+    if stored is not None:
+        newer = stored.select("model_name", F.col("end_time").alias("stored_end"))
+        rows = rows.join(newer, "model_name", "left").where("stored_end IS NULL OR end_time >= stored_end").drop("stored_end")
+        rows = cut_lineage(rows, "summary")
+    upsert_partitions(rows, path, "model_name")
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:

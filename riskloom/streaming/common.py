@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 
 from riskloom.session import cut_lineage
+from riskloom.sources import tables
 from riskloom.sources.runstore import read_if_exists
 
 
@@ -30,8 +31,12 @@ def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of ``data_dir`` read as a stream of arriving files."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
+    """One input table of ``data_dir``, a file or a folder of part files, read as a stream of arriving files."""
+    path = tables.table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
+        return file_stream(spark, path, schema)
     return file_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
 
 
@@ -54,7 +59,7 @@ def merge_partitions(
     the updated keys, plus the updates. The merged rows are checkpointed
     before the write, so the write never reads the files it replaces.
     """
-    existing = read_if_exists(spark, path)
+    existing = read_if_exists(spark, path, updates.schema)
     merged = updates
     if existing is not None:
         touched = updates.select(partition_col).distinct()

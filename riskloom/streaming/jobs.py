@@ -47,11 +47,10 @@ def maintain_run_metrics(spark: SparkSession, metric_stream: DataFrame, runs: Da
 
 
 def read_run_metrics(spark: SparkSession, table: str) -> DataFrame:
-    df = read_if_exists(spark, table)
+    schema = "run_id string, experiment string, run_name string, metric_key string, metric_value double, logged_at timestamp"
+    df = read_if_exists(spark, table, schema)
     if df is None:
-        return spark.createDataFrame(
-            [], "run_id string, experiment string, run_name string, metric_key string, metric_value double, logged_at timestamp"
-        )
+        return spark.createDataFrame([], schema)
     return df.select(*RUN_METRIC_COLUMNS)
 
 
@@ -70,7 +69,7 @@ def maintain_run_auc(spark: SparkSession, score_stream: DataFrame, counts_table:
         try:
             merge_partitions(spark, batch, counts_table, "run_id", ["run_id", "score"])
             touched = batch.select("run_id").distinct()
-            stored = spark.read.parquet(counts_table).join(touched, "run_id", "left_semi")
+            stored = spark.read.schema(batch.schema).parquet(counts_table).join(touched, "run_id", "left_semi")
             auc = auc_from_points(roc_points(stored.select("run_id", "score", "pos", "neg"), ["run_id"]), ["run_id"])
             if auc.take(1):
                 (
@@ -86,9 +85,10 @@ def maintain_run_auc(spark: SparkSession, score_stream: DataFrame, counts_table:
 
 
 def read_run_auc(spark: SparkSession, auc_table: str) -> DataFrame:
-    df = read_if_exists(spark, auc_table)
+    schema = "run_id string, positives bigint, negatives bigint, roc_auc double"
+    df = read_if_exists(spark, auc_table, schema)
     if df is None:
-        return spark.createDataFrame([], "run_id string, positives bigint, negatives bigint, roc_auc double")
+        return spark.createDataFrame([], schema)
     return df.select("run_id", "positives", "negatives", "roc_auc")
 
 
