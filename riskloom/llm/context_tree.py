@@ -182,7 +182,7 @@ class _Table:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self._shift = np.uint64(64 - max(8, len(keys).bit_length() + 1))
         slots = 1 << int(64 - self._shift)
-        self._keys, self._values = np.zeros(slots, np.uint64), np.full(slots, np.nan, np.float32)
+        self._keys, self._values = np.zeros(slots, np.uint64), np.full(slots, np.nan, values.dtype)
         at = mix(keys) >> self._shift
         self._keys[at], self._values[at] = keys, values
         other = self._keys[at] != keys  # lost their slot to another key
@@ -192,7 +192,7 @@ class _Table:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key, not a number where there is none."""
         at = mix(keys) >> self._shift
-        out = np.where(self._keys[at] == keys, self._values[at], np.nan)
+        out = np.where(self._keys[at] == keys, self._values[at], self._values.dtype.type(np.nan))
         missing = np.flatnonzero(np.isnan(out))
         if len(missing) and len(self._rest):
             place = np.minimum(np.searchsorted(self._rest, keys[missing]), len(self._rest) - 1)
@@ -235,7 +235,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end = words.where(F.col("key") == int(_END)).select("value").first()
     end_value, end_known = (end.value, 1) if end else (float(np.log10(0.5)), 0)
-    shared = docs.sparkSession.sparkContext.broadcast((_common(words), _common(runs)))
+    run_keys, run_values = _common(runs)
+    shared = docs.sparkSession.sparkContext.broadcast((_common(words), (run_keys, run_values.astype(np.float32))))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_table, run_table = (_Table(*arrays) for arrays in shared.value)
@@ -245,7 +246,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 values = table.find(keys)
                 missing = np.isnan(values)
                 columns += [
-                    pa.array(np.bincount(owner, np.where(missing, 0, values), len(texts))),
+                    pa.array(np.bincount(owner, np.where(missing, 0, values), len(texts)).astype(np.float64)),
                     _rest(owner[missing], keys[missing], len(texts)),
                 ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "word_sum", "words", "run_sum", "runs"])

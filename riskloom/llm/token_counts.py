@@ -70,7 +70,6 @@ class PrefixCounter:
     def learn(self, words: Iterable[bytes]) -> None:
         """Count the prefixes of these words alone, each shared prefix once."""
         tokens, longest, apart = self._tokens, self._longest, self._apart
-        self._words = {}
         previous, last, counts = b"", [-1], [0]
         for word in sorted(set(words)):
             same = len(os.path.commonprefix((previous, word)))
@@ -90,6 +89,7 @@ class PrefixCounter:
 
     def units(self, units: list[Unit]) -> tuple[np.ndarray, np.ndarray]:
         """What ``unit`` says for each, end to end, and the numbers of their characters."""
+        self._words = {}
         cut = [self._vocabulary.simple(" " + u) if isinstance(u, str) else None for u in units]
         rest = (p for u, c in zip(units, cut, strict=True) if c is None for p in self._vocabulary.pieces(" " + u if isinstance(u, str) else u[0]))
         self.learn(chain(chain.from_iterable(c for c in cut if c), rest))
