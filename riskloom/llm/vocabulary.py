@@ -32,7 +32,7 @@ _SIMPLE = re.compile(r" ?([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 type Unit = str | tuple[str] | tuple[str, int]
 
 #: Units that a Python worker keeps; beyond it the cache starts anew.
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 300_000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
