@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.vocabulary import Ragged, UnitCache, Vocabulary, read_tokenizer
+from riskloom.llm.vocabulary import Ragged, UnitCache, Vocabulary, read_tokenizer, spaced
 from riskloom.llm.words import pieces
 
 _NONE = np.iinfo(np.int64).max
@@ -75,10 +75,8 @@ def unit_encoder(vocabulary: Vocabulary):
     def encode(units: list) -> tuple[np.ndarray, np.ndarray]:
         words, counts, special = [], [], {}
         for unit in units:
-            if isinstance(unit, str):
-                own = vocabulary.pieces(" " + unit)
-            elif len(unit) == 1:
-                own = vocabulary.pieces(unit[0])
+            if isinstance(unit, str) or len(unit) == 1:
+                own = vocabulary.pieces(spaced(unit))
             else:
                 special[len(words)] = unit[1]
                 own = [b" "]  # keeps the place of the one id

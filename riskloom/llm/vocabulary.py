@@ -25,13 +25,13 @@ _PLAIN_UNIT = re.compile(rf"[^\S{_SEPARATORS}]*[\S{_SEPARATORS}]+|[^\S{_SEPARATO
 
 #: White space other than spaces and line ends, and what is close to it.
 _RARE = [*(c for c in WHITE if c not in " \n"), *_SEPARATORS]
-#: A word of letters, with punctuation behind it at most.
-_SIMPLE = re.compile(r" ?([^\W\d_]+)([!-/:-@\[-`{-~]*)")
+#: A word of letters, with a space or line end before it and punctuation behind it at most.
+_SIMPLE = re.compile(r"(\n?)( ?)([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 
-#: ``word`` for a space and that word, ``(text,)`` for any other text, or a special token's string and id.
+#: ``word`` for a space and that word, a line end with a word, ``(text,)`` for any other text, or a special token's string and id.
 type Unit = str | tuple[str] | tuple[str, int]
 
-#: Units that a Python worker keeps; beyond it the cache starts anew.
+#: Units that a Python worker keeps; beyond it the less used half is forgotten.
 CACHED_UNITS = 300_000
 
 
@@ -53,6 +53,13 @@ def split_units(text: str) -> list[str]:
     return (_PLAIN_UNIT if any(c in text for c in _SEPARATORS) else _UNIT).findall(text)
 
 
+def spaced(unit: Unit) -> str:
+    """The text that a unit stands for."""
+    if isinstance(unit, tuple):
+        return unit[0]
+    return unit if unit[:1] == "\n" else " " + unit
+
+
 class Vocabulary:
     """Tokens as bytes, merges as pairs of ids, and the split into pieces that merges never cross."""
 
@@ -81,18 +88,19 @@ class Vocabulary:
             return out
         if not text:
             return []
-        if text[0].isspace() or text[-1].isspace() or any(c in text for c in ("  ", " \n", "\n ", *_RARE)):
-            return [u[1:] if u[0] == " " and len(u) > 1 else (u,) for u in split_units(text)]
-        out = text.split(" ")
+        if text[0].isspace() or text[-1].isspace() or any(c in text for c in ("  ", " \n", "\n ", "\n\n", *_RARE)):
+            return [u[1:] if u[0] == " " and u[1:2] not in ("", "\n") else (u,) for u in split_units(text)]
+        out = text.replace("\n", " \n").split(" ")
         out[0] = (out[0],)
         return out
 
     def simple(self, text: str) -> list[bytes] | None:
         """The pieces of one word of letters with no more than punctuation behind it."""
         found = _SIMPLE.fullmatch(text)
-        if not found or not found[1].isalpha():
+        if not found or not found[3].isalpha():
             return None
-        return [text[: found.end(1)].encode(), found[2].encode()] if found[2] else [text.encode()]
+        line_end, space, word, marks = found.groups()
+        return [part.encode() for part in (line_end, space + word, marks) if part]
 
     def pieces(self, text: str) -> list[bytes]:
         """The text's bytes, cut by the tokenizer's split pattern."""
@@ -144,18 +152,30 @@ class _Numbers(dict):
 
 
 class UnitCache:
-    """What ``encode`` returns for units, computed once for each."""
+    """What ``encode`` returns for units, computed once for each while it is in use."""
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], dtype: type):
         self._encode, self._dtype = encode, dtype
         self._numbers, self.values = _Numbers(), Ragged(dtype)
+        self._uses = np.zeros(0, np.int64)
 
     def rows(self, units: Iterable, n: int) -> np.ndarray:
         """Where ``values`` has each unit; valid until the next call."""
         if len(self._numbers) > CACHED_UNITS:
-            self._numbers, self.values = _Numbers(), Ragged(self._dtype)
+            self._forget()
         rows = np.fromiter(map(self._numbers.__getitem__, units), np.int64, n)
         if self._numbers.new:
             self.values.extend(*self._encode(self._numbers.new))
             self._numbers.new = []
+        uses = np.bincount(rows, minlength=len(self._numbers))
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
         return rows
+
+    def _forget(self) -> None:
+        """Keep the most used units, as many as half the cache holds; older uses count less each time."""
+        kept = np.sort(np.argsort(self._uses, kind="stable")[-(CACHED_UNITS // 2) :])
+        units, numbers, values = list(self._numbers), _Numbers(), Ragged(self._dtype)
+        numbers.update((units[i], number) for number, i in enumerate(kept.tolist()))
+        values.extend(self.values.take(kept), self.values.lengths(kept))
+        self._numbers, self.values, self._uses = numbers, values, self._uses[kept] // 2

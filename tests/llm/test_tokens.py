@@ -9,10 +9,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm import queries
+from riskloom.llm import vocabulary as vocabulary_module
 from riskloom.llm.bpe_codec import decode_ids, encode_texts
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.token_counts import PrefixCounter, count_tokens
-from riskloom.llm.vocabulary import Vocabulary, read_tokenizer
+from riskloom.llm.vocabulary import UnitCache, Vocabulary, read_tokenizer, spaced
 
 PARTS = ["'re", "'r", "'ve", "'", "s", " ", "  ", "\n", "\t", "\x85", "\xa0", "é", "ß", "漢字", "12", "!", "<|endoftext|>", "<|endof"]
 PARTS += ["the", "tion", " Word", "́", "😀", "\x1c", "　", "aaaa", "----", " ΟΔΟΣ", "İ", "x" * 300]
@@ -55,6 +56,37 @@ def test_counts_of_all_prefixes(texts):
         assert len(found) == len(want) and all(a == b or a > 1 << 29 for a, b in zip(found, want, strict=True))
 
 
+def test_plain_words_counted_together():
+    """Made-up words, counted in one batch, against the library's count of every prefix."""
+    own, vocabulary = library("byte_bpe_50k.json"), Vocabulary(read_tokenizer("byte_bpe_50k.json"))
+    rng = random.Random(2)
+    words = ["".join(rng.choices(["th", "e", "é", "Zu", "tion", "aa", "漢"], k=rng.randrange(1, 9))) + rng.choice(["", ".", "$$$"]) for _ in range(300)]
+    units = [*words, *("\n" + w for w in words[:50]), ("first",), "x1y", "w" * 90, ("\n\n",)]
+    values, lengths = PrefixCounter(vocabulary).units(units)
+    want = []
+    for unit in units:
+        text = spaced(unit)
+        want.append([len(own.encode(text[: i + 1], add_special_tokens=False).ids) for i in range(len(text))])
+    assert lengths.tolist() == list(map(len, want))
+    assert values.tolist() == [n for counts in want for n in counts]
+
+
+def test_a_full_cache_keeps_what_is_used(monkeypatch):
+    monkeypatch.setattr(vocabulary_module, "CACHED_UNITS", 20)
+    encoded = []
+
+    def encode(units):
+        encoded.extend(units)
+        return np.array([len(u) for u in units for _ in u]), np.array([len(u) for u in units])
+
+    cache = UnitCache(encode, np.int64)
+    for i in range(50):
+        units = ["often", "x" * (i + 1), "often"]
+        rows = cache.rows(units, 3)
+        assert cache.values.take(rows).tolist() == [5] * 5 + [i + 1] * (i + 1) + [5] * 5
+    assert encoded.count("often") == 1
+
+
 def test_longest_prefix_within_a_budget(docs, texts):
     own = library("byte_bpe_50k.json")
     for row in count_tokens(docs, limit=6).collect():
