@@ -32,16 +32,16 @@ aggregation of the next round, so they cost no extra pass.
 from __future__ import annotations
 
 import math
-import threading
-from contextlib import contextmanager
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.session import WORKSPACE_CONF, cut_lineage, workspace
 
 MISSING = -1
 # Below this many rows, per-job code generation costs more than it saves.
@@ -300,76 +300,9 @@ def fit_boosting(
     weighted by ``eval_weight`` (default 1). The training loss curve is the
     unweighted log loss over all training rows.
 
-    The per-level aggregations return a few thousand rows; adaptive query
-    execution cannot improve their plans and only adds re-planning stages
-    to each of the hundreds of small jobs, so it is switched off for the
-    duration of the fit, and the shuffle partition count is capped at
-    ``HISTOGRAM_PARTITIONS``. Each level's plan carries new split literals, so
-    whole-stage code generation compiles a fresh class per job; below
-    ``SMALL_FIT_ROWS`` rows that compile time exceeds the work, and
-    interpreted evaluation is used instead. Both settings are restored
-    afterwards.
-    """
-    small = frame.count() < SMALL_FIT_ROWS
-    with _small_job_settings(frame.sparkSession, small):
-        return _fit_boosting(frame, features, label, is_train, weight, row_id, params, eval_weight)
-
-
-_settings_lock = threading.Lock()
-_settings_users = 0
-_settings_saved: dict[str, str | None] = {}
-
-
-@contextmanager
-def _small_job_settings(spark, small_data: bool):
-    """Session settings for many tiny aggregation jobs, shared by concurrent fits.
-
-    The first fit to enter saves the current values and sets new ones; the
-    last one to leave restores them.
-    """
-    global _settings_users, _settings_saved
-    keys = ("spark.sql.adaptive.enabled", "spark.sql.codegen.wholeStage", "spark.sql.shuffle.partitions")
-    # The per-level results are at most nodes x features x bins rows: a few
-    # reduce tasks suffice however many map tasks feed them.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(min(partitions, HISTOGRAM_PARTITIONS))}
-    if small_data:
-        wanted["spark.sql.codegen.wholeStage"] = "false"
-    with _settings_lock:
-        if _settings_users == 0:
-            _settings_saved = {k: spark.conf.get(k, None) for k in keys}
-        _settings_users += 1
-        for k, v in wanted.items():
-            spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        with _settings_lock:
-            _settings_users -= 1
-            if _settings_users == 0:
-                for k, v in _settings_saved.items():
-                    if v is None:
-                        spark.conf.unset(k)
-                    else:
-                        spark.conf.set(k, v)
-
-
-def _fit_boosting(
-    frame: DataFrame,
-    features: list[str],
-    label: str,
-    is_train: Column,
-    weight: Column,
-    row_id: str,
-    params: BoostingParams,
-    eval_weight: Column | None = None,
-) -> BoostingResult:
-    """Grow boosted trees on the rows where ``is_train`` holds.
-
-    Rows where it does not hold form the evaluation set, used for the loss
-    curve and, with ``early_stopping_rounds``, for stopping; they are
-    weighted by ``eval_weight`` (default 1). The training loss curve is the
-    unweighted log loss over all training rows.
+    The binned rows are written to the output folder, and a session of the
+    fit's own reads them (see ``_fit_session``), so the settings of the
+    caller's session stay as they are.
     """
     d = len(features)
     train_rows = frame.where(is_train)
@@ -384,7 +317,7 @@ def _fit_boosting(
         *[F.expr(bin_sql(f"CAST(`{f}` AS DOUBLE)", edges[f])).alias(bins[i]) for i, f in enumerate(features)],
         F.lit(0.0).alias("__m"),
     )
-    state = _materialize(state, None)
+    state = _in_fit_session(state).persist(StorageLevel.MEMORY_AND_DISK)
     stale: DataFrame | None = None
     pending: list[Tree] = []
     trees: list[Tree] = []
@@ -560,7 +493,7 @@ def _fit_boosting(
         if stale is not None:
             stale.unpersist()
         if rnd % params.checkpoint_every == 0:
-            updated = _materialize(updated, None)
+            updated = _materialize(updated)
         else:
             updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         stale, state = state, updated
@@ -606,11 +539,33 @@ def _to_thresholds(tree: Tree, features: list[str], edges: dict[str, list[float]
     return Tree(splits, dict(tree.leaves))
 
 
-def _materialize(df: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Write the state to shared storage (cuts lineage) and cache it, then drop the old copy."""
-    from riskloom.session import cut_lineage
+def _fit_session(spark: SparkSession) -> SparkSession:
+    """A session for the many small aggregation jobs of one fit.
 
-    out = cut_lineage(df, "boosting-state").persist(StorageLevel.MEMORY_AND_DISK)
-    if previous is not None:
-        previous.unpersist()
-    return out
+    Each job returns at most nodes x features x bins rows, so adaptive
+    execution has nothing to improve and a few reduce tasks suffice, however
+    many map tasks feed them.
+    """
+    own = spark.newSession()
+    own.conf.set(WORKSPACE_CONF, workspace(spark))
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    own.conf.set("spark.sql.shuffle.partitions", str(min(partitions, HISTOGRAM_PARTITIONS)))
+    return own
+
+
+def _in_fit_session(state: DataFrame) -> DataFrame:
+    """Write the rows to shared storage and read them in a session of the fit's own."""
+    own = _fit_session(state.sparkSession)
+    path = f"{workspace(state.sparkSession)}/staging/boosting-{uuid.uuid4().hex}"
+    state.write.parquet(path)
+    rows = own.read.parquet(path)
+    if rows.count() < SMALL_FIT_ROWS:
+        # Each level's plan carries new split literals, hence a new class to compile.
+        own.conf.set("spark.sql.codegen.wholeStage", "false")
+    return rows
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write the state to shared storage (cuts lineage) and cache it."""
+    return cut_lineage(df, "boosting-state").persist(StorageLevel.MEMORY_AND_DISK)

@@ -109,3 +109,19 @@ def test_unreachable_child_hessian_gives_single_leaf_with_newton_value(spark):
     y = np.array([r[2] for r in rows[:90]], dtype=float)
     G, H = (0.5 - y).sum(), 0.25 * len(y)
     assert tree.leaves[0] == pytest.approx(-0.1 * G / (H + 1.0))
+
+
+def test_a_fit_leaves_the_callers_settings_alone(spark, monkeypatch):
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.codegen.wholeStage", "spark.sql.shuffle.partitions")
+    before, seen = [spark.conf.get(k, None) for k in keys], []
+    leaf_ids = boosting._leaf_ids
+
+    def watched(tree):
+        seen.append([spark.conf.get(k, None) for k in keys])
+        return leaf_ids(tree)
+
+    monkeypatch.setattr(boosting, "_leaf_ids", watched)
+    df = spark.createDataFrame([(str(i), float(i), i % 2, "train") for i in range(40)], "id string, a double, y int, split string")
+    params = boosting.BoostingParams(n_rounds=2, max_depth=2)
+    boosting.fit_boosting(df, ["a"], "y", F.col("split") == "train", F.lit(1.0), "id", params)
+    assert seen == [before, before]
