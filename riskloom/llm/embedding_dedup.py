@@ -44,7 +44,9 @@ def _distances(x: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 def _codebook(x: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means centres."""
+    """Distinct k-means centres."""
+    if not x.shape[1]:
+        return x[:1]
     codes = x[rng.choice(len(x), min(size, len(x)), replace=False)]
     for _ in range(12):
         nearest = _distances(x, codes).argmin(axis=1)
@@ -52,7 +54,7 @@ def _codebook(x: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
         sums = np.zeros_like(codes)
         np.add.at(sums, nearest, x)
         codes = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], codes)
-    return codes
+    return np.unique(codes.round(9), axis=0)
 
 
 @dataclass
@@ -85,6 +87,13 @@ class MultiIndex:
         order = np.argsort(sums, axis=1, kind="stable")[:, :visits]
         return np.take_along_axis(near_a[:, i] * len(self.second) + near_b[:, j], order, 1)
 
+    def rank(self, x: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many other cells are as near to each vector as its cell in ``cells``, or nearer."""
+        a, b = self._halves(x)
+        row = np.arange(len(x))
+        own = a[row, cells // len(self.second)] + b[row, cells % len(self.second)]
+        return sum(((code[:, None] + b) <= own[:, None]).sum(axis=1) for code in a.T) - 1
+
 
 def fit_index(sample: np.ndarray, n_vectors: int, min_cosine: float, recall: float) -> MultiIndex:
     """Codebooks for ``n_vectors`` vectors, and the visits that find ``recall`` of the partners.
@@ -104,13 +113,10 @@ def fit_index(sample: np.ndarray, n_vectors: int, min_cosine: float, recall: flo
     noise = unit(noise - (noise * queries).sum(axis=1, keepdims=True) * queries)
     cosine = rng.uniform(min_cosine, 1, (len(queries), 1))
     made = queries * cosine + noise * np.sqrt(1 - cosine**2)
-    limit = min(len(index.first) * len(index.second), 256)
     homes = [(queries[a[real]], index.home(x[b[real]])), (queries, index.home(made))]
     for asked, home in homes:
         if len(asked):
-            found = index.nearest(asked, limit) == home[:, None]
-            rank = np.where(found.any(axis=1), found.argmax(axis=1), limit)
-            index.visits = max(index.visits, min(limit, int(np.quantile(rank, recall, method="higher")) + 1))
+            index.visits = max(index.visits, int(np.quantile(index.rank(asked, home), recall, method="higher")) + 1)
     return index
 
 
@@ -170,9 +176,12 @@ def link_similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, recall: fl
     if len(sample):
         index = fit_index(sample, distinct.count(), min_cosine, recall)
 
+        # A search for v cells merges about v * log(v) pairs of codes for each vector.
+        step = max(1, min(1024, (1 << 21) // (index.visits * index.visits.bit_length())))
+
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
+                for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
                     x = unit(part.column("vector").flatten().to_numpy().reshape(part.num_rows, -1))
                     visited = pa.array(list(index.nearest(x, index.visits)), pa.list_(pa.int64()))
                     columns = [*part.columns, pa.array(index.home(x)), visited]

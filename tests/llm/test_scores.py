@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import queries
 from riskloom.llm.context_tree import score_texts
-from riskloom.llm.embedding_dedup import link_similar_vectors
+from riskloom.llm.embedding_dedup import fit_index, link_similar_vectors, unit
 from riskloom.llm.quality_classifier import score_quality
 from riskloom.llm.quality_rules import judge_documents, keep_good_documents
 from riskloom.llm.toxicity import score_toxicity
@@ -103,3 +103,14 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert sum(n for n, _ in found.values()) >= 0.97 * sum(n for n, _ in want.values())
     assert np.mean([found[i][1] == want[i][1] for i in want]) > 0.97
     assert link_similar_vectors(docs.limit(0)).count() == 0
+
+
+def test_searches_visit_as_many_cells_as_the_recall_needs():
+    rng = np.random.default_rng(1)
+    index = fit_index(rng.normal(size=(3000, 16)), 1 << 22, min_cosine=0.5, recall=0.98)
+    asked = unit(rng.normal(size=(500, 16)))
+    noise = rng.normal(size=asked.shape)
+    noise = unit(noise - (noise * asked).sum(axis=1, keepdims=True) * asked)
+    cosine = rng.uniform(0.5, 1, (500, 1))
+    home = index.home(asked * cosine + noise * np.sqrt(1 - cosine**2))
+    assert (index.nearest(asked, index.visits) == home[:, None]).any(axis=1).mean() > 0.96
