@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +66,11 @@ class MultiIndex:
     second: np.ndarray
     visits: int = 1
 
+    @classmethod
+    def single(cls, length: int) -> MultiIndex:
+        """One cell for all vectors of a length."""
+        return cls(np.zeros((1, length // 2)), np.zeros((1, length - length // 2)))
+
     def _halves(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         middle = self.first.shape[1]
         return _distances(x[:, :middle], self.first), _distances(x[:, middle:], self.second)
@@ -160,38 +166,40 @@ def _tiles(rows: DataFrame, name: str) -> DataFrame:
 def link_similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, recall: float = 0.98) -> DataFrame:
     """``vec_id``, ``n_links`` (vectors of at least ``min_cosine``) and ``component_id`` (smallest id reachable).
 
-    ``vectors`` has ``vec_id`` and ``embedding``. Null and zero vectors, those
-    with null or non-finite components, and those of an unusual length link
-    with nothing. Other columns are ignored.
+    ``vectors`` has ``vec_id`` and ``embedding``. Null and zero vectors and those
+    with null or non-finite components link with nothing; the others link
+    within their length. Other columns are ignored.
     """
     scratch = Scratch(vectors.sparkSession, "vectors")
     own = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     number = F.lit(float("inf"))
     whole = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < number)) & F.exists("vector", lambda v: v != 0)
-    usual = own.where(whole).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = own.where(whole & (F.size("vector") == (usual.size if usual else 0)))
-    distinct = scratch.write(usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    sample = np.array([row.vector for row in distinct.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").collect()])
-    links = distinct.select("node", F.lit(0).cast("long").alias("links"), F.col("node").alias("low"))
-    if len(sample):
-        index = fit_index(sample, distinct.count(), min_cosine, recall)
-
-        # A search for v cells merges about v * log(v) pairs of codes for each vector.
-        step = max(1, min(1024, (1 << 21) // (index.visits * index.visits.bit_length())))
-
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in (batch.slice(i, step) for i in range(0, batch.num_rows, step)):
+    distinct = scratch.write(own.where(whole).groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    # Fewer vectors of one length than two codes for each half are worth share one cell.
+    many = distinct.groupBy(F.size("vector").alias("length")).count().where(F.col("count") >= 4 * CELL_ROWS).collect()
+    indexes = {}
+    for length, n_vectors in many:
+        sample = distinct.where(F.size("vector") == length).orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").collect()
+        indexes[length] = fit_index(np.array([row.vector for row in sample]), n_vectors, min_cosine, recall)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch.column("vector")).to_numpy()
+            for length in np.unique(lengths).tolist():
+                rows, index = batch.filter(pa.array(lengths == length)), indexes.get(length, MultiIndex.single(length))
+                # A search for v cells merges about v * log(v) pairs of codes for each vector.
+                step = max(1, min(1024, (1 << 21) // (index.visits * index.visits.bit_length())))
+                for part in (rows.slice(i, step) for i in range(0, rows.num_rows, step)):
                     x = unit(part.column("vector").flatten().to_numpy().reshape(part.num_rows, -1))
-                    visited = pa.array(list(index.nearest(x, index.visits)), pa.list_(pa.int64()))
-                    columns = [*part.columns, pa.array(index.home(x)), visited]
+                    visited = pa.array(list(index.nearest(x, index.visits) + (length << 32)), pa.list_(pa.int64()))
+                    columns = [*part.columns, pa.array(index.home(x) + (length << 32)), visited]
                     yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "cell", "visited"])
 
-        schema = "vector array<double>, node long, copies long, cell long, visited array<long>"
-        placed = scratch.write(distinct.mapInArrow(place, schema))
-        stored = _tiles(placed.drop("visited"), "stored")
-        asking = _tiles(placed.select("node", "copies", "vector", F.explode("visited").alias("cell")), "asking")
-        links = scratch.write(asking.join(stored, "cell").drop("cell").mapInPandas(_compare(min_cosine), "node long, links long, low long"))
+    schema = "vector array<double>, node long, copies long, cell long, visited array<long>"
+    placed = scratch.write(distinct.mapInArrow(place, schema))
+    stored = _tiles(placed.drop("visited"), "stored")
+    asking = _tiles(placed.select("node", "copies", "vector", F.explode("visited").alias("cell")), "asking")
+    links = scratch.write(asking.join(stored, "cell").drop("cell").mapInPandas(_compare(min_cosine), "node long, links long, low long"))
     groups = connected_components(links.select("node", "low"), scratch)
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     named = (

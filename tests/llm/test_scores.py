@@ -114,3 +114,10 @@ def test_searches_visit_as_many_cells_as_the_recall_needs():
     cosine = rng.uniform(0.5, 1, (500, 1))
     home = index.home(asked * cosine + noise * np.sqrt(1 - cosine**2))
     assert (index.nearest(asked, index.visits) == home[:, None]).any(axis=1).mean() > 0.96
+
+
+def test_vectors_link_within_their_length(spark):
+    rows = [(i, [1.0, i % 3, 0.0]) for i in range(9)] + [(20, [1.0, 2.0]), (21, [2.0, 4.0]), (22, [-1.0, 2.0]), (30, [3.0]), (31, [5.0]), (32, [-5.0])]
+    docs = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_similar_vectors(docs, 0.99).collect()}
+    assert found == {**{i: (2, i % 3) for i in range(9)}, 20: (1, 20), 21: (1, 20), 22: (0, 22), 30: (1, 30), 31: (1, 30), 32: (0, 32)}
