@@ -156,9 +156,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` has ``doc_id`` and ``label`` (1: toxic) of documents to learn
     from. Stems and the classifier come from a bounded sample of them
-    (``labelled.SAMPLE_ROWS``), the voters' rates from all documents. Null and
-    empty texts count as texts without any sign. Without toxic labels all
-    scores are low. Other columns of ``docs`` are ignored.
+    (``labelled.SAMPLE_ROWS``).
+    The voters' rates come from the sample and from all documents, where the
+    sample has ten times the weight of all documents together: about 91 % of
+    each rate. Null and empty texts count as texts without any sign. Without
+    toxic labels all scores are low. Other columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sample = {row.doc_id: row.label for row in labelled_sample(labels, SAMPLE_ROWS).collect()}
