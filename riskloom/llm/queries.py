@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.bpe_codec import decode_ids, encode_texts
+from riskloom.llm.centroid_clusters import cluster_vectors
 from riskloom.llm.context_tree import score_texts
 from riskloom.llm.embedding_dedup import link_similar_vectors
+from riskloom.llm.html_extraction import extract_articles
 from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality_classifier import score_quality
 from riskloom.llm.quality_rules import judge_documents
@@ -97,3 +99,15 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of each vector to others of cosine 0.9 or more, and the group they form; its first vector is kept."""
     linked = link_similar_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 16 centroids for each vector, its distance, the sums of distances and a digest of the centroid."""
+    clustered = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    return extract_articles(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
