@@ -10,48 +10,44 @@ One learner covers two model families:
 
 Distributed layout (after Chen and Guestrin, 2016):
 
-1. Features are binned once by approximate quantiles of the training rows
-   (31 edges, 32 bins, plus a bin for missing values).
-2. Each tree level is one aggregation: sampled training rows are expanded to
-   (node, feature, bin, g, h) entries and summed by (node, feature, bin).
-   Partial aggregation collapses each partition to at most
-   nodes x features x bins rows before the shuffle, so the driver receives a
-   table whose size is independent of the row count, and a hot value never
-   concentrates in one task.
-3. The driver picks splits from that table; trees stay small objects.
-4. The current margin is an expression: the last materialised margin plus
-   the trees grown since. Every few rounds the margin is written to the
-   checkpoint directory, which cuts the lineage.
+1. Features are binned once by quantiles of the training rows (31 edges, 32
+   bins, plus a bin for missing values) and stored as one byte each.
+2. Each tree level is one pass over the stored rows. A task adds up gradients
+   and hessians by (node, feature, bin) with NumPy and gives one vector, whose
+   size is independent of the row count; the plan is the same every time, and
+   the trees travel as data. Of two siblings only the one with less weight is
+   counted, and the other is what its parent has left.
+3. The driver picks splits from the summed vector; trees stay small objects.
+4. A row's margin is its last stored margin plus the trees grown since. Every
+   few rounds all margins are stored anew, and the copy before is removed.
 5. Row sampling is a seeded hash of (seed, round, row id), so it does not
    depend on partitioning and is identical on task retry.
 
 Losses for the stopping rule and the training curve ride along in the first
-aggregation of the next round, so they cost no extra pass.
+pass of the next round, so they cost no extra pass.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.session import WORKSPACE_CONF, cut_lineage, workspace
+from riskloom.operators.models.moments import summed_vectors
+from riskloom.operators.quantiles import quantile_edges
+from riskloom.sources.staging import Staging
 
-MISSING = -1
-# Below this many rows, per-job code generation costs more than it saves.
-SMALL_FIT_ROWS = 5_000_000
-# Reduce tasks of each per-level histogram aggregation.
-HISTOGRAM_PARTITIONS = 32
-# Logistic loss of label __y at margin __z, written stably (softplus form).
-LOSS_SQL = "log1p(exp(-abs(__z))) + greatest(__z, 0D) - __y * __z"
-# Type of the (node, feature, bin, g, h) entries summed for one tree level.
-ENTRIES = "array<struct<n:int,f:int,b:int,g:double,h:double>>"
+#: Bin of a missing value; the others count up from 0.
+MISSING = 255
+#: Rows in one task of a pass, on average at most.
+TASK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -103,16 +99,19 @@ class Tree:
 
     ``splits`` maps an internal node to (feature index, threshold, missing goes left);
     a row goes left when its value is <= threshold. ``leaves`` maps leaf nodes to
-    the value added to the margin (learning rate included).
+    the value added to the margin (learning rate included). ``gains`` holds by how
+    much each split lowered the loss in its node.
     """
 
     splits: dict[int, tuple[int, float, bool]] = field(default_factory=dict)
     leaves: dict[int, float] = field(default_factory=dict)
+    gains: dict[int, float] = field(default_factory=dict)
 
     def to_json(self) -> dict:
         return {
             "splits": {str(k): [v[0], v[1], v[2]] for k, v in self.splits.items()},
             "leaves": {str(k): v for k, v in self.leaves.items()},
+            "gains": {str(k): v for k, v in self.gains.items()},
         }
 
     @classmethod
@@ -120,8 +119,34 @@ class Tree:
         return cls(
             {int(k): (int(v[0]), float(v[1]), bool(v[2])) for k, v in data["splits"].items()},
             {int(k): float(v) for k, v in data["leaves"].items()},
+            {int(k): float(v) for k, v in data.get("gains", {}).items()},
         )
 
+    def walk(self, x: np.ndarray, missing: np.ndarray) -> np.ndarray:
+        """The node in which each row of ``x`` ends."""
+        node = np.zeros(len(x), np.int64)
+        if not self.splits:
+            return node
+        size = 2 * max(self.splits) + 3
+        feature, limit, miss_left = np.full(size, -1), np.zeros(size), np.zeros(size, bool)
+        for n, split in self.splits.items():
+            feature[n], limit[n], miss_left[n] = split
+        rows = np.arange(len(x))
+        while len(rows):
+            at = node[rows]
+            inner = feature[at] >= 0
+            rows, at = rows[inner], at[inner]
+            used = feature[at]
+            left = np.where(missing[rows, used], miss_left[at], x[rows, used] <= limit[at])
+            node[rows] = 2 * at + 2 - left
+        return node
+
+    def values(self, x: np.ndarray, missing: np.ndarray) -> np.ndarray:
+        """What the tree adds to each row's margin."""
+        value = np.zeros(2 * max(self.splits, default=0) + 3)
+        value[list(self.leaves)] = list(self.leaves.values())
+        return value[self.walk(x, missing)]
+
 
 @dataclass
 class TreeEnsemble:
@@ -140,24 +165,15 @@ class TreeEnsemble:
 
     def margin_numpy(self, x: np.ndarray) -> np.ndarray:
         """Margins for a dense batch (rows x features, NaN for missing)."""
-        out = np.full(x.shape[0], self.base_margin, dtype=float)
+        missing = np.isnan(x)
+        return self.base_margin + sum((t.values(x, missing) for t in self.trees), np.zeros(len(x)))
+
+    def importances(self) -> dict[str, float]:
+        """The summed gain of all splits on each feature."""
+        out = dict.fromkeys(self.features, 0.0)
         for tree in self.trees:
-            node = np.zeros(x.shape[0], dtype=np.int64)
-            active = np.ones(x.shape[0], dtype=bool)
-            while active.any():
-                nxt = node.copy()
-                still = np.zeros_like(active)
-                for nid, (f, thr, miss_left) in tree.splits.items():
-                    at = active & (node == nid)
-                    if not at.any():
-                        continue
-                    v = x[at, f]
-                    left = np.where(np.isnan(v), miss_left, v <= thr)
-                    nxt[at] = np.where(left, 2 * nid + 1, 2 * nid + 2)
-                    still |= at
-                node = nxt
-                active = still
-            out += _lookup(tree.leaves, node)
+            for n, (f, _, _) in tree.splits.items():
+                out[self.features[f]] += tree.gains.get(n, 0.0)
         return out
 
     def score(self, df: DataFrame, score_col: str = "score") -> DataFrame:
@@ -181,106 +197,177 @@ class TreeEnsemble:
         return df.mapInPandas(run, out_schema)
 
 
-def _lookup(leaves: dict[int, float], node: np.ndarray) -> np.ndarray:
-    keys = np.array(sorted(leaves), dtype=np.int64)
-    vals = np.array([leaves[k] for k in keys], dtype=float)
-    idx = np.searchsorted(keys, node)
-    idx = np.clip(idx, 0, len(keys) - 1)
-    return np.where(keys[idx] == node, vals[idx], 0.0)
+# ------------------------------------------------------------------ training
 
 
-# ------------------------------------------------------------------ binning
+@dataclass
+class BoostingResult:
+    model: TreeEnsemble
+    train_loss: list[float]
+    eval_loss: list[float]
+    kept_rounds: int
+    rounds_trained: int
 
 
-def quantile_edges(df: DataFrame, features: list[str], n_bins: int = 32, accuracy: int = 10000) -> dict[str, list[float]]:
-    """Approximate (n_bins - 1) quantile edges per feature, nulls and NaN ignored.
+def _gain(gl, hl, gr, hr, lam):
+    return gl * gl / (hl + lam) + gr * gr / (hr + lam) - (gl + gr) ** 2 / (hl + hr + lam)
 
-    One aggregation; each edge's rank is within m / accuracy of its target.
-    """
-    fracs = [q / n_bins for q in range(1, n_bins)]
-    aggs = []
-    for i, f in enumerate(features):
-        c = F.col(f"`{f}`").cast("double")
-        aggs.append(F.percentile_approx(F.when(~F.isnan(c), c), fracs, accuracy).alias(f"e{i}"))
-    row = df.agg(*aggs).collect()[0]
-    return {f: list(row[f"e{i}"] or []) for i, f in enumerate(features)}
-
-
-def quantile_edges_frame(df: DataFrame, features: list[str], n_bins: int = 32, accuracy: int = 10000) -> DataFrame:
-    """(feature, q, edge) for q = 1 .. n_bins - 1, as an aggregate over ``df``."""
-    fracs = [q / n_bins for q in range(1, n_bins)]
-    entries = []
-    for f in features:
-        c = F.col(f"`{f}`").cast("double")
-        entries.append(
-            F.struct(F.lit(f).alias("feature"), F.percentile_approx(F.when(~F.isnan(c), c), fracs, accuracy).alias("edges"))
-        )
-    agg = df.agg(F.array(*entries).alias("all"))
-    return agg.select(F.inline("all")).select(
-        "feature", F.posexplode("edges").alias("pos", "edge")
-    ).select("feature", (F.col("pos") + 1).cast("int").alias("q"), "edge")
 
+def _draw(key: np.ndarray, seed: int, round_: int) -> np.ndarray:
+    """A number from 0 to 1 for each row key, fixed by seed and round."""
+    salt = np.random.SeedSequence([seed, round_]).generate_state(1, np.uint64)
+    x = key.view(np.uint64) ^ salt
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
 
-def _dlit(v: float) -> str:
-    """A double literal in Spark SQL, exact for any float."""
-    return f"CAST('{float(v)!r}' AS DOUBLE)"
 
+def _loss(y: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Logistic loss of 0/1 labels at margins, in its stable form."""
+    return np.log1p(np.exp(-np.abs(z))) + np.maximum(z, 0) - y * z
 
-def bin_sql(value_sql: str, edges: list[float]) -> str:
-    """SQL for the number of edges strictly below the value; MISSING for null or NaN.
 
-    Expressions are built as SQL text and parsed once, which keeps plan
-    construction cheap even for hundreds of comparisons.
-    """
-    v = f"({value_sql})"
-    count = " + ".join(f"CASE WHEN {v} > {_dlit(e)} THEN 1 ELSE 0 END" for e in edges) or "0"
-    return f"CASE WHEN {v} IS NULL OR isnan({v}) THEN {MISSING} ELSE {count} END"
+def _binned(frame: DataFrame, features: list[str], edges: dict[str, list[float]]) -> DataFrame:
+    """Rows with one byte for each feature (the number of edges below its value) and a margin of 0."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = np.empty((batch.num_rows, len(features)), np.uint8)
+            for i, f in enumerate(features):
+                x = batch.column(f"f{i}").to_numpy(zero_copy_only=False).astype(float)
+                bins[:, i] = np.where(np.isnan(x), MISSING, np.searchsorted(edges[f], x, side="left"))
+            kept = [batch.column(name) for name in ("key", "train", "y", "weight")]
+            yield _state(kept, bins, np.zeros(batch.num_rows))
 
-# ------------------------------------------------------------------ training
+    values = [F.col(f"`{f}`").cast("double").alias(f"f{i}") for i, f in enumerate(features)]
+    return frame.select("key", "train", "y", "weight", *values).mapInArrow(run, STATE)
 
 
-@dataclass
-class BoostingResult:
-    model: TreeEnsemble
-    train_loss: list[float]
-    eval_loss: list[float]
-    kept_rounds: int
-    rounds_trained: int
+STATE = "key long, train boolean, y double, weight double, bins binary, margin double"
 
 
-def _tree_sql(tree: Tree, bins: list[str], value: bool, nid: int = 0) -> str:
-    """Nested CASE (SQL) walking ``tree`` over bin columns; gives a leaf value or node id."""
-    if nid in tree.splits:
-        f, k, miss_left = tree.splits[nid]
-        b = bins[f]
-        left = f"CASE WHEN {b} = {MISSING} THEN {'true' if miss_left else 'false'} ELSE {b} <= {int(k)} END"
-        return (
-            f"CASE WHEN {left} THEN {_tree_sql(tree, bins, value, 2 * nid + 1)} "
-            f"ELSE {_tree_sql(tree, bins, value, 2 * nid + 2)} END"
-        )
-    if value:
-        return _dlit(tree.leaves.get(nid, 0.0))
-    return str(nid)
+def _state(kept: list[pa.Array], bins: np.ndarray, margin: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(bins) + 1, dtype=np.int32) * bins.shape[1]
+    packed = pa.Array.from_buffers(pa.binary(), len(bins), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(bins))])
+    return pa.RecordBatch.from_arrays([*kept, packed, pa.array(margin)], ["key", "train", "y", "weight", "bins", "margin"])
 
 
-def _gain(gl, hl, gr, hr, lam):
-    return gl * gl / (hl + lam) + gr * gr / (hr + lam) - (gl + gr) ** 2 / (hl + hr + lam)
+class _BinWalk:
+    """A tree over bins as one table from node and bin to the next node, which makes each level three look-ups."""
+
+    def __init__(self, tree: Tree):
+        size = 2 * max(tree.splits, default=0) + 3
+        self.levels = (size // 2).bit_length() if tree.splits else 0
+        self.feature = np.zeros(size, np.int32)
+        self.next = np.repeat(np.arange(size, dtype=np.int32), 256).reshape(size, 256)
+        for n, (f, k, miss_left) in tree.splits.items():
+            self.feature[n] = f
+            self.next[n] = np.where(np.arange(256) <= k, 2 * n + 1, 2 * n + 2)
+            self.next[n, MISSING] = 2 * n + 2 - miss_left
+        self.next = self.next.ravel()
+        self.value = np.zeros(size)
+        self.value[list(tree.leaves)] = list(tree.leaves.values())
+
+    def __call__(self, bins: np.ndarray) -> np.ndarray:
+        """The node in which each row ends."""
+        flat, first = bins.ravel(), np.arange(len(bins), dtype=np.int32) * bins.shape[1]
+        node = np.zeros(len(bins), np.int32)
+        for _ in range(self.levels):
+            node = self.next.take(node * 256 + flat.take(first + self.feature.take(node)))
+        return node
+
+
+def _unpacked(batch: pa.RecordBatch, width: int, grown: list[_BinWalk]) -> tuple[np.ndarray, np.ndarray]:
+    """Bins and current margins; the trees in ``grown`` are not in the stored margins yet."""
+    column = batch.column("bins")
+    first, last = (int(np.frombuffer(column.buffers()[1], np.int32)[column.offset + i]) for i in (0, len(column)))
+    bins = np.frombuffer(column.buffers()[2], np.uint8)[first:last].reshape(-1, width)
+    return bins, batch.column("margin").to_numpy() + sum((walk.value.take(walk(bins)) for walk in grown), np.zeros(len(bins)))
 
 
-def _candidates(hist: dict, n_edges: int):
-    """Cumulative (G_L, H_L) per candidate bin k (missing excluded), totals and missing sums."""
-    g = np.zeros(n_edges + 1)
-    h = np.zeros(n_edges + 1)
-    for b, (gs, hs) in hist.items():
-        if b == MISSING:
-            continue
-        g[b] += gs
-        h[b] += hs
-    gm, hm = hist.get(MISSING, (0.0, 0.0))
-    cg = np.cumsum(g)[:-1]
-    ch = np.cumsum(h)[:-1]
-    return cg, ch, g.sum() + gm, h.sum() + hm, gm, hm
+@dataclass
+class _Level:
+    """What one pass over the rows adds up: losses, and histograms of some nodes of the growing tree."""
+
+    width: int
+    n_bins: int
+    grown: list[_BinWalk]
+    tree: _BinWalk
+    nodes: list[int]
+    chosen: list[int]
+    round_: int
+    seed: int
+    row_fraction: float
+
+    @property
+    def size(self) -> int:
+        return 4 + 2 * len(self.nodes) * len(self.chosen) * (self.n_bins + 1)
+
+    def __call__(self, batch: pa.RecordBatch) -> np.ndarray:
+        bins, z = _unpacked(batch, self.width, self.grown)
+        train, y, weight = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("train", "y", "weight"))
+        loss = _loss(y, z)
+        sums = [np.array([loss[train].sum(), train.sum(), (weight * loss)[~train].sum(), weight[~train].sum()])]
+        used = train.copy()
+        if self.row_fraction < 1:
+            used &= _draw(batch.column("key").to_numpy(), self.seed, self.round_) < self.row_fraction
+        bins, y, weight, p = bins[used], y[used], weight[used], 1 / (1 + np.exp(-z[used]))
+        g, h = weight * (p - y), weight * p * (1 - p)
+        slots = np.full(len(self.tree.value), -1)
+        slots[self.nodes] = np.arange(len(self.nodes))
+        slot = slots[self.tree(bins)]
+        bins, slot, g, h = bins[slot >= 0], slot[slot >= 0], g[slot >= 0], h[slot >= 0]
+        last = self.n_bins
+        for values in (g, h):
+            for f in self.chosen:
+                at = slot * (last + 1) + np.minimum(bins[:, f], last)
+                sums.append(np.bincount(at, values, len(self.nodes) * (last + 1)))
+        return np.concatenate(sums)
+
+    def histograms(self, total: np.ndarray) -> dict[int, np.ndarray]:
+        """For each node, gradients and hessians by chosen feature and bin; missing values come last."""
+        by_node = total[4:].reshape(2, len(self.chosen), len(self.nodes), self.n_bins + 1).transpose(2, 0, 1, 3)
+        return dict(zip(self.nodes, by_node, strict=True))
+
+
+@dataclass
+class _Split:
+    """The split of one node into bins up to ``bin`` and the rest, with both sides' sums of gradients and hessians."""
+
+    feature: int
+    bin: int
+    miss_left: bool
+    gain: float
+    left: tuple[float, float]
+    right: tuple[float, float]
+
+
+def _candidates(hist: np.ndarray, n_edges: np.ndarray, lam: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gain, and left and right sums, of each (feature, side of missing values, bin); impossible splits gain -inf."""
+    below = np.cumsum(hist[:, :, :-2], axis=2)[:, :, None]
+    left = np.concatenate([below, below + hist[:, :, None, -1:]], axis=2)
+    right = hist.sum(axis=2)[:, :, None, None] - left
+    gain = _gain(*left, *right, lam)
+    gain[np.broadcast_to(np.arange(gain.shape[2]) >= n_edges[:, None, None], gain.shape)] = -np.inf
+    return gain, left, right
+
+
+def _best_splits(hists: dict[int, np.ndarray], chosen: list[int], n_edges: np.ndarray, params: BoostingParams) -> dict[int, _Split]:
+    """The split of every node that gets one: its own best, or the level's best for symmetric trees."""
+    found = {n: _candidates(hist, n_edges, params.reg_lambda) for n, hist in hists.items()}
+    if params.symmetric and found:
+        level = sum(gain for gain, _, _ in found.values())
+        score = dict.fromkeys(found, level)
+    else:
+        enough = {n: (left[1] >= params.min_child_hessian) & (right[1] >= params.min_child_hessian) for n, (_, left, right) in found.items()}
+        score = {n: np.where(enough[n] & (gain > params.min_split_gain), gain, -np.inf) for n, (gain, _, _) in found.items()}
+    out = {}
+    for n, (gain, left, right) in found.items():
+        if score[n].size and np.isfinite(score[n].max()):
+            at = np.unravel_index(score[n].argmax(), gain.shape)
+            sums = (tuple(side[(slice(None), *at)]) for side in (left, right))
+            out[n] = _Split(chosen[at[0]], int(at[2]), bool(at[1]), float(gain[at]), *sums)
+    return out
 
 
 def fit_boosting(
@@ -300,272 +387,103 @@ def fit_boosting(
     weighted by ``eval_weight`` (default 1). The training loss curve is the
     unweighted log loss over all training rows.
 
-    The binned rows are written to the output folder, and a session of the
-    fit's own reads them (see ``_fit_session``), so the settings of the
-    caller's session stay as they are.
+    Working copies of the binned rows lie in the output folder until the fit ends.
     """
-    d = len(features)
-    train_rows = frame.where(is_train)
-    edges = {f: sorted(set(v)) for f, v in quantile_edges(train_rows, features, params.n_bins).items()}
-    bins = [f"__b{i}" for i in range(d)]
-    state = frame.select(
-        F.col(f"`{row_id}`").alias("__id"),
-        is_train.alias("__train"),
-        F.col(f"`{label}`").cast("double").alias("__y"),
-        weight.cast("double").alias("__w"),
-        (eval_weight if eval_weight is not None else F.lit(1.0)).cast("double").alias("__ew"),
-        *[F.expr(bin_sql(f"CAST(`{f}` AS DOUBLE)", edges[f])).alias(bins[i]) for i, f in enumerate(features)],
-        F.lit(0.0).alias("__m"),
+    edges = {f: sorted(set(v)) for f, v in quantile_edges(frame.where(is_train), features, params.n_bins).items()}
+    staging = Staging(frame.sparkSession, "boosting")
+    own = frame.select(
+        F.xxhash64(F.col(f"`{row_id}`")).alias("key"),
+        is_train.alias("train"),
+        F.col(f"`{label}`").cast("double").alias("y"),
+        F.when(is_train, weight).otherwise(F.lit(1.0) if eval_weight is None else eval_weight).cast("double").alias("weight"),
+        *[F.col(f"`{f}`") for f in features],
     )
-    state = _in_fit_session(state).persist(StorageLevel.MEMORY_AND_DISK)
-    stale: DataFrame | None = None
-    pending: list[Tree] = []
+    tasks = -(-own.count() // TASK_ROWS)
+    state = staging.write(_binned(own, features, edges).coalesce(max(1, tasks))).persist(StorageLevel.MEMORY_AND_DISK)
     trees: list[Tree] = []
-    train_loss: list[float] = []
-    eval_loss: list[float] = []
-    n_sel = d if params.col_fraction >= 1.0 else max(1, int(params.col_fraction * d))
-    lam = params.reg_lambda
-    best_round, best_loss = 0, math.inf
-    rounds_trained = 0
-
-    def margin_sql() -> str:
-        return " + ".join(["__m"] + [f"({_tree_sql(t, bins, value=True)})" for t in pending])
-
-    def losses_only() -> None:
-        z = state.select("__train", "__y", "__ew", F.expr(margin_sql()).alias("__z"))
-        loss = F.expr(LOSS_SQL)
-        r = z.agg(
-            F.sum(F.when(F.col("__train"), loss)).alias("tl"),
-            F.count_if(F.col("__train")).alias("tn"),
-            F.sum(F.when(~F.col("__train"), F.col("__ew") * loss)).alias("el"),
-            F.sum(F.when(~F.col("__train"), F.col("__ew"))).alias("ew"),
-        ).collect()[0]
-        train_loss.append(r["tl"] / r["tn"] if r["tn"] else float("nan"))
-        eval_loss.append(r["el"] / r["ew"] if r["ew"] else float("nan"))
-
-    for rnd in range(1, params.n_rounds + 1):
-        if params.col_fraction >= 1.0:
-            sel = list(range(d))
-        else:
-            rng = np.random.default_rng([params.seed, rnd])
-            sel = sorted(int(i) for i in rng.choice(d, size=n_sel, replace=False))
-        sampled = "__train"
-        if params.row_fraction < 1.0:
-            unit = f"shiftrightunsigned(xxhash64({int(params.seed)}, {int(rnd)}, __id), 11) / {_dlit(float(1 << 53))}"
-            sampled = f"__train AND {unit} < {_dlit(params.row_fraction)}"
-        base = state.selectExpr(
-            "__train", "__y", "__w", "__ew", *bins, f"{sampled} AS __s", f"{margin_sql()} AS __z"
-        ).selectExpr(
-            "__train", "__y", "__w", "__ew", *bins, "__s", "__z", "1D / (1D + exp(-__z)) AS __p"
-        ).selectExpr(
-            "__train", "__y", "__ew", *bins, "__s", "__z",
-            "__w * (__p - __y) AS __g", "__w * __p * (1D - __p) AS __h",
-        )
+    grown: list[_BinWalk] = []
+    losses: list[tuple[float, float]] = []
+    kept, stopped = 0, False
+
+    def add_up(tree: Tree, nodes: list[int], chosen: list[int], round_: int) -> dict[int, np.ndarray]:
+        level = _Level(len(features), params.n_bins, grown, _BinWalk(tree), nodes, chosen, round_, params.seed, params.row_fraction)
+        total = summed_vectors(state, level, level.size, tasks)
+        if len(losses) < len(trees):
+            losses.append(tuple(total[i] / total[i + 1] if total[i + 1] else math.nan for i in (0, 2)))
+        return level.histograms(total)
+
+    def enough() -> bool:
+        """Whether the evaluation loss has not improved for too many rounds."""
+        nonlocal kept
+        if params.early_stopping_rounds is None:
+            kept = len(trees)
+            return False
+        if trees and (kept == 0 or losses[-1][1] < losses[kept - 1][1]):
+            kept = len(trees)
+        return len(trees) - kept >= params.early_stopping_rounds
+
+    for round_ in range(1, params.n_rounds + 1):
+        chosen = list(range(len(features)))
+        if params.col_fraction < 1:
+            rng = np.random.default_rng([params.seed, round_])
+            chosen = sorted(rng.choice(len(features), max(1, int(params.col_fraction * len(features))), replace=False).tolist())
+        n_edges = np.array([len(edges[features[f]]) for f in chosen])
         tree = Tree()
-        frontier = {0}
-        node_sums: dict[int, tuple[float, float]] = {}
+        hists = add_up(tree, [0], chosen, round_)
+        stopped = enough()
+        if stopped:
+            break
+        sums = {0: tuple(hists[0][:, 0].sum(axis=1))}
         for level in range(params.max_depth):
-            node_sql = _tree_sql(tree, bins, value=False) if tree.splits else "0"
-            entries = ", ".join(
-                f"named_struct('n', __n, 'f', {j}, 'b', {bins[j]}, 'g', __g, 'h', __h)" for j in sel
-            )
-            hist_part = f"CASE WHEN __s AND __n IN ({', '.join(str(n) for n in sorted(frontier))}) THEN array({entries}) END"
-            if level == 0 and rnd > 1:
-                extra = (
-                    f"CASE WHEN __train THEN array(named_struct('n', -2, 'f', -2, 'b', -2, 'g', {LOSS_SQL}, 'h', 1D)) "
-                    f"ELSE array(named_struct('n', -1, 'f', -1, 'b', -1, 'g', __ew * ({LOSS_SQL}), 'h', __ew)) END"
-                )
-                items = f"concat(coalesce({hist_part}, CAST(array() AS {ENTRIES})), {extra})"
-            else:
-                items = hist_part
-            staged = base.selectExpr("*", f"{node_sql} AS __n")
-            rows = (
-                staged.selectExpr(f"inline({items})")
-                .groupBy("n", "f", "b")
-                .agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
-                .collect()
-            )
-            hist: dict[int, dict[int, dict[int, tuple[float, float]]]] = {}
-            for r in rows:
-                if r["n"] == -2:
-                    train_loss.append(r["g"] / r["h"] if r["h"] else float("nan"))
-                    continue
-                if r["n"] == -1:
-                    eval_loss.append(r["g"] / r["h"] if r["h"] else float("nan"))
-                    continue
-                hist.setdefault(r["n"], {}).setdefault(r["f"], {})[r["b"]] = (r["g"], r["h"])
-            if level == 0 and rnd > 1:
-                if len(eval_loss) < rnd - 1:
-                    eval_loss.append(float("nan"))
-                if len(train_loss) < rnd - 1:
-                    train_loss.append(float("nan"))
-                if params.early_stopping_rounds is not None:
-                    done = rnd - 1
-                    cur = eval_loss[done - 1]
-                    if cur < best_loss:
-                        best_loss, best_round = cur, done
-                    if done - best_round >= params.early_stopping_rounds:
-                        break
-            for n in frontier:
-                if n in hist:
-                    feat0 = next(iter(hist[n].values()))
-                    node_sums[n] = (sum(v[0] for v in feat0.values()), sum(v[1] for v in feat0.values()))
-            new_frontier: set[int] = set()
-            if params.symmetric:
-                best = None
-                for j in sel:
-                    k_edges = len(edges[features[j]])
-                    if k_edges == 0:
-                        continue
-                    total = np.zeros((2, k_edges))
-                    for n in frontier:
-                        if n not in hist or j not in hist[n]:
-                            continue
-                        cg, ch, G, H, gm, hm = _candidates(hist[n][j], k_edges)
-                        total[0] += _gain(cg + gm, ch + hm, G - cg - gm, H - ch - hm, lam)
-                        total[1] += _gain(cg, ch, G - cg, H - ch, lam)
-                    for miss in (1, 0):
-                        k = int(np.argmax(total[1 - miss]))
-                        val = total[1 - miss][k]
-                        if best is None or val > best[0]:
-                            best = (val, j, k, bool(miss))
-                if best is None:
-                    break
-                _, j, k, miss_left = best
-                for n in frontier:
-                    tree.splits[n] = (j, k, miss_left)
-                    cg, ch, G, H, gm, hm = _candidates(hist.get(n, {}).get(j, {}), len(edges[features[j]]))
-                    gl = cg[k] + (gm if miss_left else 0.0)
-                    hl = ch[k] + (hm if miss_left else 0.0)
-                    node_sums[2 * n + 1] = (gl, hl)
-                    node_sums[2 * n + 2] = (G - gl, H - hl)
-                    new_frontier |= {2 * n + 1, 2 * n + 2}
-            else:
-                for n in sorted(frontier):
-                    if n not in hist:
-                        continue
-                    best = None
-                    for j in sel:
-                        k_edges = len(edges[features[j]])
-                        if k_edges == 0 or j not in hist[n]:
-                            continue
-                        cg, ch, G, H, gm, hm = _candidates(hist[n][j], k_edges)
-                        for miss in (0, 1):
-                            gl = cg + (gm if miss else 0.0)
-                            hl = ch + (hm if miss else 0.0)
-                            gr, hr = G - gl, H - hl
-                            gain = _gain(gl, hl, gr, hr, lam)
-                            ok = (hl >= params.min_child_hessian) & (hr >= params.min_child_hessian) & (
-                                gain > params.min_split_gain
-                            )
-                            if not ok.any():
-                                continue
-                            gain = np.where(ok, gain, -np.inf)
-                            k = int(np.argmax(gain))
-                            if best is None or gain[k] > best[0]:
-                                best = (gain[k], j, k, bool(miss), gl[k], hl[k], gr[k], hr[k])
-                    if best is None:
-                        continue
-                    _, j, k, miss_left, gl, hl, gr, hr = best
-                    tree.splits[n] = (j, k, miss_left)
-                    node_sums[2 * n + 1] = (gl, hl)
-                    node_sums[2 * n + 2] = (gr, hr)
-                    new_frontier |= {2 * n + 1, 2 * n + 2}
-            frontier = new_frontier
-            if not frontier:
+            splits = _best_splits(hists, chosen, n_edges, params)
+            for n, split in splits.items():
+                tree.splits[n] = (split.feature, split.bin, split.miss_left)
+                tree.gains[n] = split.gain
+                sums[2 * n + 1], sums[2 * n + 2] = split.left, split.right
+            if not splits or level == params.max_depth - 1:
                 break
-        if params.early_stopping_rounds is not None and rnd > 1 and (rnd - 1) - best_round >= params.early_stopping_rounds:
-            break
-        # Leaves: every node that is not split.
-        leaf_ids = _leaf_ids(tree)
-        for n in leaf_ids:
-            G, H = node_sums.get(n, (0.0, 0.0))
-            tree.leaves[n] = -params.learning_rate * G / (H + lam)
+            # Only the lighter child is counted; its sibling is the rest of their parent.
+            lighter = {n: 2 * n + 1 if split.left[1] <= split.right[1] else 2 * n + 2 for n, split in splits.items()}
+            counted = add_up(tree, sorted(lighter.values()), chosen, round_)
+            hists = {child: h for n, small in lighter.items() for child, h in ((small, counted[small]), (4 * n + 3 - small, hists[n] - counted[small]))}
+        for n in _leaf_ids(tree):
+            g, h = sums[n]
+            tree.leaves[n] = -params.learning_rate * float(g / (h + params.reg_lambda))
         trees.append(tree)
-        pending.append(tree)
-        rounds_trained = rnd
-        # Next round's state carries the updated margin. It is cached and
-        # filled by the next round's first aggregation; every few rounds it is
-        # written out, which cuts the lineage. The state before is dropped one
-        # round later, once nothing reads it any more.
-        updated = state.withColumn("__m", F.expr(margin_sql()))
-        pending = []
-        if stale is not None:
-            stale.unpersist()
-        if rnd % params.checkpoint_every == 0:
-            updated = _materialize(updated)
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        stale, state = state, updated
-
-    # Losses after the last trained round, unless the stopping check already has them.
-    if len(train_loss) < rounds_trained or len(eval_loss) < rounds_trained:
-        losses_only()
-    train_loss = train_loss[:rounds_trained]
-    eval_loss = eval_loss[:rounds_trained]
-    kept = rounds_trained
-    if params.early_stopping_rounds is not None and eval_loss:
-        best_val = math.inf
-        kept = 0
-        for i, v in enumerate(eval_loss, start=1):
-            if v < best_val:
-                best_val, kept = v, i
-            if i - kept >= params.early_stopping_rounds:
-                break
+        grown.append(_BinWalk(tree))
+        if round_ % params.checkpoint_every == 0:
+            before, state = state, staging.write(_with_margins(state, len(features), grown)).persist(StorageLevel.MEMORY_AND_DISK)
+            grown = []
+            state.count()
+            before.unpersist()
+            staging.drop(keep=1)
+    if not stopped:
+        add_up(Tree(), [], [], 0)
+        enough()
     state.unpersist()
-    if stale is not None:
-        stale.unpersist()
-    real_trees = [_to_thresholds(t, features, edges) for t in trees[:kept]]
-    return BoostingResult(TreeEnsemble(list(features), real_trees), train_loss, eval_loss, kept, rounds_trained)
+    staging.drop()
+    model = TreeEnsemble(list(features), [_to_thresholds(t, features, edges) for t in trees[:kept]])
+    return BoostingResult(model, [t for t, _ in losses], [e for _, e in losses], kept, len(trees))
+
+
+def _with_margins(state: DataFrame, width: int, grown: list[_BinWalk]) -> DataFrame:
+    """The rows with the values of ``grown`` in their margins."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, margin = _unpacked(batch, width, grown)
+            yield _state([batch.column(name) for name in ("key", "train", "y", "weight")], bins, margin)
+
+    return state.mapInArrow(run, STATE)
 
 
 def _leaf_ids(tree: Tree) -> list[int]:
-    if not tree.splits:
-        return [0]
-    out = []
-    stack = [0]
-    while stack:
-        n = stack.pop()
-        if n in tree.splits:
-            stack += [2 * n + 1, 2 * n + 2]
-        else:
-            out.append(n)
-    return out
+    """Nodes that are reached but not split."""
+    children = {c for n in tree.splits for c in (2 * n + 1, 2 * n + 2)}
+    return sorted((children | {0}) - set(tree.splits))
 
 
 def _to_thresholds(tree: Tree, features: list[str], edges: dict[str, list[float]]) -> Tree:
     """Bin splits (go left when bin <= k) as value splits (go left when x <= edge k)."""
     splits = {n: (j, float(edges[features[j]][k]), miss) for n, (j, k, miss) in tree.splits.items()}
-    return Tree(splits, dict(tree.leaves))
-
-
-def _fit_session(spark: SparkSession) -> SparkSession:
-    """A session for the many small aggregation jobs of one fit.
-
-    Each job returns at most nodes x features x bins rows, so adaptive
-    execution has nothing to improve and a few reduce tasks suffice, however
-    many map tasks feed them.
-    """
-    own = spark.newSession()
-    own.conf.set(WORKSPACE_CONF, workspace(spark))
-    own.conf.set("spark.sql.adaptive.enabled", "false")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    own.conf.set("spark.sql.shuffle.partitions", str(min(partitions, HISTOGRAM_PARTITIONS)))
-    return own
-
-
-def _in_fit_session(state: DataFrame) -> DataFrame:
-    """Write the rows to shared storage and read them in a session of the fit's own."""
-    own = _fit_session(state.sparkSession)
-    path = f"{workspace(state.sparkSession)}/staging/boosting-{uuid.uuid4().hex}"
-    state.write.parquet(path)
-    rows = own.read.parquet(path)
-    if rows.count() < SMALL_FIT_ROWS:
-        # Each level's plan carries new split literals, hence a new class to compile.
-        own.conf.set("spark.sql.codegen.wholeStage", "false")
-    return rows
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write the state to shared storage (cuts lineage) and cache it."""
-    return cut_lineage(df, "boosting-state").persist(StorageLevel.MEMORY_AND_DISK)
+    return Tree(splits, dict(tree.leaves), dict(tree.gains))

@@ -10,13 +10,17 @@ shape, so iterative fits do not recompile code on each pass.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Vectors that one task or the driver adds up.
+GROUP = 64
+
 
 def summed(df: DataFrame, columns: list[str], batch_fn: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Sum ``batch_fn(batch)`` over all rows of ``df[columns]`` (float64 arrays, NaN for null)."""
@@ -38,6 +42,27 @@ def summed(df: DataFrame, columns: list[str], batch_fn: Callable[[np.ndarray], n
     return out
 
 
+def summed_vectors(df: DataFrame, batch_fn: Callable[[pa.RecordBatch], np.ndarray], size: int, tasks: int) -> np.ndarray:
+    """Sum ``batch_fn(batch)`` over all Arrow batches of ``df``, which has about ``tasks`` partitions.
+
+    The vectors of many tasks are added up in groups, so the driver receives a few dozen at most.
+    """
+
+    def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((batch_fn(b) for b in batches if b.num_rows), np.zeros(size))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["v"])
+
+    def add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((np.frombuffer(v) for b in batches for v in b.column("v").to_pylist()), np.zeros(size))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["v"])
+
+    parts = df.mapInArrow(add_batches, "v binary")
+    while tasks > GROUP:
+        tasks = -(-tasks // GROUP)
+        parts = parts.repartition(tasks).mapInArrow(add_vectors, "v binary")
+    return sum((np.frombuffer(row.v) for row in parts.collect()), np.zeros(size))
+
+
 def class_moments(df: DataFrame, features: list[str], label: str) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
     """Per 0/1 class: row count, sum of x and sum of x x^T, in one pass."""
     d = len(features)

@@ -21,7 +21,7 @@ from riskloom.operators.evaluation import (
     population_stability,
 )
 from riskloom.operators.models import linear
-from riskloom.operators.models.boosting import quantile_edges_frame
+from riskloom.operators.quantiles import quantile_edges_frame
 from riskloom.operators.schema import LOANS
 from riskloom.plans import preparation as prep
 from riskloom.plans import storage, training
