@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MISSING_SENTINEL = -1.0e9
@@ -80,3 +80,14 @@ def score_forest(model: RandomForestClassificationModel, df: DataFrame, features
     return scored.withColumn(score_col, vector_to_array(F.col(model.getProbabilityCol()))[1]).drop(
         "__features", model.getRawPredictionCol(), model.getProbabilityCol(), model.getPredictionCol()
     )
+
+
+def forest_importances(spark: SparkSession, path: str, features: list[str]) -> dict[str, float]:
+    """The summed gain of all splits on each feature of a saved forest.
+
+    A split's gain is the weight of its node's rows times the drop in their impurity.
+    """
+    node = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
+    weight = F.aggregate("impurityStats", F.lit(0.0), lambda total, w: total + w)
+    rows = node.groupBy(F.col("split.featureIndex").alias("f")).agg(F.sum(weight * F.col("gain")).alias("gain")).collect()
+    return dict.fromkeys(features, 0.0) | {features[row.f]: row.gain for row in rows}

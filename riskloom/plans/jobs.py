@@ -8,7 +8,7 @@ folder (see :mod:`riskloom.session`), in a sub-folder per input folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning, curves, encoding, tracking, weights
@@ -26,6 +26,7 @@ from riskloom.operators.schema import LOANS
 from riskloom.plans import preparation as prep
 from riskloom.plans import storage, training
 from riskloom.plans.modeling import LoanModel
+from riskloom.plans.registry import ModelRegistry
 from riskloom.session import job_root
 from riskloom.sources import csv_lines, runstore, tables
 from riskloom.streaming import common
@@ -473,6 +474,11 @@ def load_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.stored_or_prepared(spark, data_dir).rows
 
 
+def _content_key(columns: list[Column]) -> Column:
+    """A hash of a row's values and of where its nulls stand, which a plain hash skips."""
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])
+
+
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted LDA bundle, reload it and score the same raw test loans with both.
 
@@ -488,11 +494,11 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded = LoanModel.load(spark, path)
 
     raw = tables.loan_records(spark, data_dir)
-    content_key = F.xxhash64(*clean_exprs(raw, LOANS)).alias("__key")
+    content_key = _content_key(clean_exprs(raw, LOANS)).alias("__key")
     keyed_raw = raw.select("*", content_key)
     deduped = prep.deduplicated(raw).cache()
     test = prep.split_rows(deduped, LOANS).where(F.col(prep.SPLIT) == "test").drop(prep.SPLIT)
-    keyed_test = test.select("*", F.xxhash64(*[F.col(f"`{c}`") for c in test.columns]).alias("__key"))
+    keyed_test = test.select("*", _content_key([F.col(f"`{c}`") for c in test.columns]).alias("__key"))
     one_raw = keyed_raw.join(keyed_test.select("__key"), "__key", "left_semi").dropDuplicates(["__key"])
     before = outcome.model.score_raw(keyed_test, keep=["__key"]).select("__key", prep.ROW_ID, "score")
     after = reloaded.score_raw(one_raw, keep=["__key"]).select("__key", F.col("score").alias("reloaded_score"))
@@ -526,21 +532,62 @@ def ingest_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every delivered CSV line with a saved LDA bundle fitted on loan_records."""
-    root = job_root(spark, data_dir)
-    stored = _stored(spark, data_dir)
-    path = f"{root}/models/scoring_lda"
-    training.fit_lda(stored).model.save(spark, path)
-    model = LoanModel.load(spark, path)
-    rows = csv_lines.as_loan_columns(csv_lines.ingest(tables.loan_csv_lines(spark, data_dir)), LOANS.label)
+def _registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
+    return ModelRegistry(spark, f"{job_root(spark, data_dir)}/tracker")
+
+
+def _saved_lda(spark: SparkSession, data_dir: str, name: str) -> LoanModel:
+    """An LDA model fitted on loan_records, saved and loaded again."""
+    path = f"{job_root(spark, data_dir)}/models/{name}"
+    training.fit_lda(_stored(spark, data_dir)).model.save(spark, path)
+    return LoanModel.load(spark, path)
+
+
+def _score_deliveries(spark: SparkSession, data_dir: str, model: LoanModel, target: str, extra: dict[str, Column]) -> DataFrame:
+    """Every delivered CSV line scored and written by file, replacing earlier scores of the same files."""
+    lines = tables.loan_csv_lines(spark, data_dir)
+    rows = csv_lines.as_loan_columns(csv_lines.ingest(lines), LOANS.label)
     scored = model.score_raw(rows.drop(LOANS.label), keep=["file_name", "line_no"])
-    out = scored.select("file_name", "line_no", F.col(prep.ROW_ID).alias(LOANS.id_col), "score")
-    target = f"{root}/scores/new_loans"
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(target)
-    files = tables.loan_csv_lines(spark, data_dir).select("file_name").distinct()
-    return spark.read.schema(out.schema).parquet(target).join(files, "file_name", "left_semi").select(
-        "file_name", "line_no", LOANS.id_col, "score"
+    out = scored.select("file_name", "line_no", F.col(prep.ROW_ID).alias(LOANS.id_col), *[c.alias(n) for n, c in extra.items()])
+    path = f"{job_root(spark, data_dir)}/scores/{target}"
+    runstore.upsert_partitions(out, path, "file_name")
+    return spark.read.schema(out.schema).parquet(path).join(lines.select("file_name").distinct(), "file_name", "left_semi").select(out.columns)
+
+
+def score_new_loans(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Score every delivered CSV line with the saved model of ``run_id``, or else with LDA fitted on loan_records."""
+    model = _registry(spark, data_dir).load(run_id) if run_id else _saved_lda(spark, data_dir, "scoring_lda")
+    return _score_deliveries(spark, data_dir, model, "new_loans", {"score": F.col("score")})
+
+
+def score_with_best_model(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Score and judge every delivered CSV line with the saved model that ranks test loans best, or with that of ``run_id``.
+
+    The five families are trained on loan_records if no saved models of these
+    rows exist. A loan is predicted to default by the model's own rule: above
+    0.5 for linear models, from the saved Youden cut-off on for tree models.
+    """
+    registry = _registry(spark, data_dir)
+    if run_id is None:
+        saved = training.saved_families(spark, _stored(spark, data_dir), registry.root)
+        run_id = saved.orderBy(F.desc("roc_auc"), "model_name").first().run_id
+    model = registry.load(run_id)
+    facts = {"model_name": F.lit(registry.model_name(run_id)), "run_id": F.lit(run_id)}
+    judged = {"score": F.col("score"), "predicted": model.predicted(F.col("score"))}
+    return _score_deliveries(spark, data_dir, model, "best_model", facts | judged)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature contributes to each family's saved model, its share and its rank within the model."""
+    registry = _registry(spark, data_dir)
+    saved = training.saved_families(spark, _stored(spark, data_dir), registry.root).collect()
+    rows = [(r.model_name, f, float(v)) for r in saved for f, v in LoanModel.saved_importances(spark, registry.path(r.run_id)).items()]
+    size, model = F.abs("importance"), Window.partitionBy("model_name")
+    total = F.sum(size).over(model)
+    return spark.createDataFrame(rows, "model_name string, feature string, importance double").select(
+        "*",
+        F.when(total > 0, size / total).otherwise(0.0).alias("share"),
+        F.rank().over(model.orderBy(size.desc())).cast("int").alias("importance_rank"),
     )
 
 
@@ -563,14 +610,11 @@ def stream_run_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_run_auc(spark, f"{root}/auc")
 
 
-def stream_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered CSV lines scored as they arrive with a saved LDA bundle, each line once."""
-    root = job_root(spark, data_dir)
-    path = f"{root}/models/streaming_lda"
-    training.fit_lda(_stored(spark, data_dir)).model.save(spark, path)
-    model = LoanModel.load(spark, path)
+def stream_score_loans(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Delivered CSV lines scored as they arrive, each line once, with the saved model of ``run_id`` or else with LDA."""
+    model = _registry(spark, data_dir).load(run_id) if run_id else _saved_lda(spark, data_dir, "streaming_lda")
     lines = common.table_stream(spark, data_dir, tables.LOAN_CSV_LINES)
-    base = f"{root}/streams/score_loans"
+    base = f"{job_root(spark, data_dir)}/streams/score_loans" + (f"-{run_id}" if run_id else "")
     streams.score_line_stream(spark, lines, model, f"{base}/scores", f"{base}/headers", f"{base}/checkpoint", LOANS.label)
     return streams.read_scored_lines(spark, f"{base}/scores")
 

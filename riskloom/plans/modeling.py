@@ -16,13 +16,13 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskloom.operators.cleaning import clean_rows
 from riskloom.operators.encoding import CategoryLevels
 from riskloom.operators.models.boosting import TreeEnsemble
-from riskloom.operators.models.forest import score_forest
+from riskloom.operators.models.forest import forest_importances, score_forest
 from riskloom.operators.models.linear import LinearModel
 from riskloom.operators.scaling import ScalerStats, apply_scaler
 from riskloom.operators.schema import LOANS, LoanSchema
@@ -39,6 +39,9 @@ class LoanModel:
     trees: TreeEnsemble | None = None
     forest: RandomForestClassificationModel | None = None
     schema: LoanSchema = LOANS
+    #: Loans are predicted to default above this score; with ``inclusive``, from it on.
+    threshold: float = 0.5
+    inclusive: bool = False
 
     def score_prepared(self, df: DataFrame, score_col: str = "score") -> DataFrame:
         """Score rows that already hold the scaled features."""
@@ -60,8 +63,14 @@ class LoanModel:
         """Score raw loan rows: (row_id, keep..., features..., score)."""
         return self.score_prepared(self.prepare_raw(raw, keep), score_col)
 
+    def predicted(self, score: Column) -> Column:
+        """1 or 0 by the model's own rule; null where it gives no score."""
+        return (score >= self.threshold if self.inclusive else score > self.threshold).cast("int")
+
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {
+            "threshold": self.threshold,
+            "inclusive": self.inclusive,
             "kind": self.kind,
             "features": self.features,
             "levels": self.levels.to_json(),
@@ -86,4 +95,16 @@ class LoanModel:
             LinearModel.from_json(meta["linear"]) if meta["linear"] else None,
             TreeEnsemble.from_json(meta["trees"]) if meta["trees"] else None,
             forest,
+            threshold=float(meta.get("threshold", 0.5)),
+            inclusive=bool(meta.get("inclusive", False)),
         )
+
+    @classmethod
+    def saved_importances(cls, spark: SparkSession, path: str) -> dict[str, float]:
+        """What each feature contributes to a saved model: its coefficient if linear, else the summed gain of its splits."""
+        model = cls.load(spark, path)
+        if model.kind == "forest":
+            return forest_importances(spark, f"{path}/forest", model.features)
+        if model.kind == "trees":
+            return model.trees.importances()
+        return dict(zip(model.linear.features, model.linear.coefficients, strict=True))

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ from riskloom.operators.tracking import SUMMARY_COLUMNS
 from riskloom.operators.weights import class_counts, weight_by_max, weight_by_share, weight_expr
 from riskloom.plans.modeling import LoanModel
 from riskloom.plans.preparation import ROW_ID, SPLIT
+from riskloom.plans.registry import ModelRegistry
 from riskloom.plans.storage import StoredPreparation
 from riskloom.sources import runstore
 
@@ -223,6 +224,16 @@ def train_families(spark: SparkSession, stored: StoredPreparation, families: lis
     return out
 
 
+def saved_families(spark: SparkSession, stored: StoredPreparation, root: str) -> DataFrame:
+    """The last saved run of every family on these rows; families without one are trained first."""
+    registry = ModelRegistry(spark, root)
+    present = {row.model_name for row in registry.latest(stored.path).collect()}
+    missing = [f for f in FAMILIES if f.model_name not in present]
+    if missing:
+        train_families(spark, stored, missing, root)
+    return registry.latest(stored.path)
+
+
 FITTERS = {
     "logistic_regression": fit_logistic_regression,
     "random_forest": fit_random_forest,
@@ -240,13 +251,13 @@ def evaluate_scores(scores: DataFrame, run_id: str, optimal: bool) -> DataFrame:
 
 
 class RunRecorder:
-    """Writes run records under one folder: runs, params, metrics, curves, summary, models."""
+    """Writes run records under one folder: runs, params, metrics, curves, summary."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def record(self, family: Family, run_id: str, start: dt.datetime, params: dict[str, str], metrics: dict[str, float], curves: dict[str, list[float]], summary: DataFrame, model: LoanModel) -> None:
+    def record(self, family: Family, run_id: str, start: dt.datetime, params: dict[str, str], metrics: dict[str, float], curves: dict[str, list[float]], summary: DataFrame) -> None:
         spark = self.spark
         end = dt.datetime.now(dt.timezone.utc)
         run_schema = "run_id string, experiment string, run_name string, model_name string, run_status string, start_time timestamp, end_time timestamp"
@@ -265,7 +276,6 @@ class RunRecorder:
             spark.createDataFrame(
                 curve_rows, "run_id string, curve string, round int, logloss double"
             ).write.mode("append").parquet(f"{self.root}/curves")
-        model.save(spark, f"{self.root}/models/{run_id}")
         runstore.upsert_summary(spark, summary.withColumn("end_time", F.lit(end)), f"{self.root}/summary")
 
 
@@ -331,5 +341,7 @@ def train_and_record(
         ],
         summary_schema,
     )
-    RunRecorder(spark, root).record(family, run_id, start, params, metrics, outcome.curves, summary, outcome.model)
+    model = replace(outcome.model, threshold=float(ev["threshold"]), inclusive=family.optimal)
+    ModelRegistry(spark, root).save(model, family.model_name, run_id, ev["roc_auc"], stored.path)
+    RunRecorder(spark, root).record(family, run_id, start, params, metrics, outcome.curves, summary)
     return summary.select(*SUMMARY_COLUMNS)
