@@ -323,6 +323,14 @@ class Evaluation:
             *class1_metrics(tp, fp, fn, tn),
         )
 
+    def at_cutoffs(self, cutoffs: DataFrame) -> DataFrame:
+        """Exact AUC and class-1 metrics with predicted 1 from each run's own ``threshold`` on."""
+        hit = F.col("score") >= F.col("threshold")
+        tp, fp = (F.sum(F.when(hit, F.col(side)).otherwise(0)) for side in ("pos", "neg"))
+        conf = self.points.join(cutoffs, self.group).groupBy(*_cols(self.group), "threshold", "P", "N").agg(tp.alias("tp"), fp.alias("fp"))
+        metrics = class1_metrics(F.col("tp"), F.col("fp"), F.col("P") - F.col("tp"), F.col("N") - F.col("fp"))
+        return conf.join(self.roc_auc(), self.group).select(*_cols(self.group), "threshold", "roc_auc", *metrics)
+
     def cost_optimal(self, fp_cost: float = 1.0, fn_cost: float = 7.0) -> DataFrame:
         """The ROC point with the lowest misclassification cost per run.
 

@@ -135,3 +135,19 @@ def stratified_split(
         .drop("__r")
     )
     return outside.unionByName(ranked).drop("__k", "__k2")
+
+
+def deal_folds(df: DataFrame, label: str, key_columns: list[str], folds: int = 5, seed: int = 42, groups: int = 4096) -> DataFrame:
+    """Append ``fold`` (0 to ``folds`` - 1) so that each class's counts differ by at most one between folds.
+
+    Rows are dealt out in the order of a seeded hash of their content. Places
+    are counted within many small groups of hashes and shifted by the sizes of
+    the groups before, so no task orders a whole class.
+    """
+    columns = [F.col(f"`{c}`") for c in key_columns]
+    keyed = df.withColumn("__k", _row_key(seed, [*columns, *[c.isNull() for c in columns]])).withColumn("__g", F.col("__k") % groups)
+    before = Window.partitionBy(label).orderBy("__g").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keyed.groupBy(label, "__g").count().select(label, "__g", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
+    place = F.row_number().over(Window.partitionBy(label, "__g").orderBy("__k", *columns))
+    dealt = keyed.withColumn("__place", place).join(sizes, [label, "__g"])
+    return dealt.select(*df.columns, ((F.col("__before") + F.col("__place") - 1) % folds).cast("int").alias("fold"))

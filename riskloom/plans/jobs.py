@@ -21,10 +21,12 @@ from riskloom.operators.evaluation import (
     population_stability,
 )
 from riskloom.operators.models import linear
+from riskloom.operators.models.tuning import cross_validate
+from riskloom.operators.monthly import monthly_performance
 from riskloom.operators.quantiles import quantile_edges_frame
 from riskloom.operators.schema import LOANS
 from riskloom.plans import preparation as prep
-from riskloom.plans import storage, training
+from riskloom.plans import retraining, storage, training, validation
 from riskloom.plans.modeling import LoanModel
 from riskloom.plans.registry import ModelRegistry
 from riskloom.session import job_root
@@ -258,6 +260,11 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_table(tables.model_scores(spark, data_dir), ["run_id"])
 
 
+def monthly_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scoring run month by month: default rate, ranking, score shift and how earlier months' cut-off does."""
+    return monthly_performance(tables.model_scores(spark, data_dir), tables.loan_applications(spark, data_dir))
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of every scoring run from a binned curve."""
     return approx_auc(tables.model_scores(spark, data_dir), ["run_id"])
@@ -463,6 +470,27 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_families(spark, stored, training.FAMILIES, root)
 
 
+def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five families fitted on earlier applications, tuned on the next month's and tested on the latest."""
+    return validation.out_of_time(drop_duplicate_rows(spark, data_dir), tables.loan_applications(spark, data_dir))
+
+
+def tune_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strength of logistic regression's penalty by cross-validation; the winner is refitted, recorded and saved."""
+    stored = _stored(spark, data_dir)
+    found = cross_validate(stored.train(), stored.features, LOANS.label, (5e-5, 1e-4, 1e-3, 1e-2), {0: 1.0, 1: 7.0})
+    rows = found.collect()
+    training.record_tuned_logistic(spark, stored, rows, f"{job_root(spark, data_dir)}/tracker")
+    return found
+
+
+def retrain_with_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discriminant analysis with and without the delivered loans; the better one is promoted."""
+    delivered = csv_lines.as_loan_columns(csv_lines.ingest(tables.loan_csv_lines(spark, data_dir)), LOANS.label)
+    new = retraining.new_labelled_loans(delivered, tables.loan_records(spark, data_dir))
+    return retraining.retrain(_stored(spark, data_dir), new, _registry(spark, data_dir))
+
+
 def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prepared rows partitioned by split and count what was written."""
     stored = _written(spark, data_dir)

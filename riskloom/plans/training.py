@@ -28,7 +28,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,6 +224,25 @@ def train_families(spark: SparkSession, stored: StoredPreparation, families: lis
     return out
 
 
+def record_tuned_logistic(spark: SparkSession, stored: StoredPreparation, candidates: list[Row], root: str) -> DataFrame:
+    """Refit the chosen strength on all training rows, evaluate, save and record it, with every candidate's results."""
+    chosen = next(c for c in candidates if c.chosen)
+    start = dt.datetime.now(dt.timezone.utc)
+    outcome = fit_logistic_regression(stored, C=chosen.c)
+    summary = train_and_record(spark, stored, LOGISTIC, root, fitted=(start, outcome))
+    tuning = uuid.uuid4().hex
+    end = dt.datetime.now(dt.timezone.utc)
+    runs = [(f"{tuning}-{i}", c) for i, c in enumerate(candidates)]
+    spark.createDataFrame([(run, "C", str(c.c)) for run, c in runs], "run_id string, param_key string, param_value string").write.mode("append").parquet(
+        f"{root}/params"
+    )
+    metrics = [(run, name, float(c[name]), 0, end) for run, c in runs for name in ("mean_auc", "sd_auc")]
+    spark.createDataFrame(metrics, "run_id string, metric_key string, metric_value double, step long, logged_at timestamp").write.mode("append").parquet(
+        f"{root}/metrics"
+    )
+    return summary
+
+
 def saved_families(spark: SparkSession, stored: StoredPreparation, root: str) -> DataFrame:
     """The last saved run of every family on these rows; families without one are trained first."""
     registry = ModelRegistry(spark, root)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LOAN_RECORDS = "loan_records"
+LOAN_APPLICATIONS = "loan_applications"
 LOAN_CSV_LINES = "loan_csv_lines"
 MODEL_SCORES = "model_scores"
 STAGED_MARGINS = "staged_margins"
@@ -30,6 +31,10 @@ def loan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOAN_RECORDS)
 
 
+def loan_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LOAN_APPLICATIONS)
+
+
 def loan_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOAN_CSV_LINES)
 
