@@ -31,6 +31,7 @@ from riskloom.plans.sql.evaluation import (
     EVALUATE_AT_YOUDEN_SQL,
     F1_AT_YOUDEN_SQL,
     FLAT_REPORT_SQL,
+    MONTHLY_PERFORMANCE_SQL,
     PRECISION_AT_YOUDEN_SQL,
     RECALL_AT_YOUDEN_SQL,
     ROC_AUC_SQL,
@@ -84,6 +85,7 @@ def reference_sql() -> dict[str, str]:
         "classification_report": CLASSIFICATION_REPORT_SQL,
         "flatten_report": FLAT_REPORT_SQL,
         "stream_run_auc": ROC_AUC_SQL,
+        "monthly_model_performance": MONTHLY_PERFORMANCE_SQL,
         "cost_optimal_threshold": COST_OPTIMAL_SQL,
         "run_params": RUN_PARAMS_SQL,
         "run_metrics": RUN_METRICS_SQL,

@@ -158,3 +158,54 @@ costed AS (
 )
 SELECT run_id, threshold, tp, fp, P - tp AS fn, N - fp AS tn, cost, cost / (P + N) AS cost_per_loan FROM costed WHERE k = 1
 """
+
+# A month's score shift is the largest gap between its distribution function and
+# that of the run's first month; its cut-off comes from all earlier months.
+MONTHLY_PERFORMANCE_SQL = f"""WITH
+clean AS (SELECT DISTINCT run_id, loan_id, y_true, y_proba FROM model_scores WHERE y_proba IS NOT NULL AND NOT isnan(y_proba)),
+dated AS (
+  SELECT run_id, CAST(date_trunc('month', applied_at) AS DATE) AS month, y_true AS y, y_proba AS p
+  FROM clean JOIN loan_applications USING (loan_id) WHERE applied_at IS NOT NULL
+),
+months AS (
+  SELECT run_id, month, count(*) AS loans, avg(y) AS default_rate, avg(p) AS mean_score, sum(y) AS pos, count(*) - sum(y) AS neg,
+         min(month) OVER (PARTITION BY run_id) AS first
+  FROM dated GROUP BY run_id, month
+),
+ranked AS (
+  SELECT run_id, month, y, rank() OVER (PARTITION BY run_id, month ORDER BY p) + (count(*) OVER (PARTITION BY run_id, month, p) - 1) / 2.0 AS r
+  FROM dated
+),
+auc AS (
+  SELECT run_id, month, (sum(r) FILTER (y = 1) - pos * (pos + 1) / 2.0) / (pos * neg) AS roc_auc
+  FROM ranked JOIN months USING (run_id, month) WHERE pos > 0 AND neg > 0 GROUP BY run_id, month, pos, neg
+),
+compared AS (
+  SELECT run_id, month, p, 1 AS own, 0 AS base FROM dated
+  UNION ALL SELECT m.run_id, m.month, d.p, 0, 1 FROM months m JOIN dated d ON d.run_id = m.run_id AND d.month = m.first
+),
+shift AS (
+  SELECT run_id, month, max(gap) AS score_shift FROM (
+    SELECT run_id, month, abs(sum(own) OVER upto / sum(own) OVER everything - sum(base) OVER upto / sum(base) OVER everything) AS gap
+    FROM compared WINDOW upto AS (PARTITION BY run_id, month ORDER BY p), everything AS (PARTITION BY run_id, month)
+  ) GROUP BY run_id, month
+),
+earlier AS (SELECT m.run_id, m.month, d.p, d.y FROM months m JOIN dated d ON d.run_id = m.run_id AND d.month < m.month),
+points AS (
+  SELECT run_id, month, p, sum(y) OVER down AS tp, sum(1 - y) OVER down AS fp, sum(y) OVER everything AS P1, sum(1 - y) OVER everything AS N1
+  FROM earlier WINDOW down AS (PARTITION BY run_id, month ORDER BY p DESC), everything AS (PARTITION BY run_id, month)
+  UNION ALL SELECT run_id, month, CAST('inf' AS DOUBLE), 0, 0, sum(y), sum(1 - y) FROM earlier GROUP BY run_id, month
+),
+cut AS (
+  SELECT run_id, month, p AS threshold FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, month ORDER BY tp * N1 - fp * P1 DESC, p DESC) AS k FROM points WHERE P1 > 0 AND N1 > 0
+  ) WHERE k = 1
+),
+judged AS (
+  SELECT run_id, month, threshold, sum(y) FILTER (p >= threshold) AS tp, count(*) FILTER (p >= threshold) AS hits, sum(y) AS positives
+  FROM dated JOIN cut USING (run_id, month) GROUP BY run_id, month, threshold
+)
+SELECT run_id, month, loans, default_rate, mean_score, roc_auc, score_shift, threshold,
+       CASE WHEN threshold IS NOT NULL THEN {_div("coalesce(tp, 0)", "hits")} END AS precision,
+       CASE WHEN threshold IS NOT NULL THEN {_div("coalesce(tp, 0)", "positives")} END AS recall
+FROM months LEFT JOIN auc USING (run_id, month) LEFT JOIN shift USING (run_id, month) LEFT JOIN judged USING (run_id, month)"""

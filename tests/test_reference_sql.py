@@ -36,6 +36,7 @@ JOB_FUNCTIONS = {
     "classification_report": jobs.classification_report,
     "flatten_report": jobs.flatten_classification_report,
     "stream_run_auc": jobs.stream_run_auc,
+    "monthly_model_performance": jobs.monthly_model_performance,
     "cost_optimal_threshold": jobs.cost_optimal_threshold,
     "run_params": jobs.run_params,
     "run_metrics": jobs.run_metrics,
