@@ -15,15 +15,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from riskloom.llm.vocabulary import UnitCache, read_tokenizer
+from riskloom.llm.vocabulary import Ragged, UnitCache, read_tokenizer
 from riskloom.llm.words import pieces
 
 #: Cost of a token, in units of the cost of one pair of tokens in attention.
@@ -31,7 +32,8 @@ TOKEN_COST = 4096
 #: Tokens that a task gathers before it packs them.
 BUFFER_TOKENS = 1 << 21
 
-_LETTERS = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~]*)")
+#: Letters at the start of a word, ASCII punctuation behind them, and whatever follows.
+_WORD = re.compile(r"([^\W\d_]*)([!-/:-@\[-`{-~]*)([^ ]*)(?: |$)")
 #: Letters that Python lower-cases by their neighbours or to several characters.
 _UNUSUAL_CASE = frozenset("\u03a3\u0130")
 
@@ -85,48 +87,62 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Parts of lower-case letters need neither the normalizer nor the split pattern.
+        self._letters = Tokenizer.from_str(tokenizer_json)
+        self._letters.no_truncation()
+        self._letters.no_padding()
+        self._letters.normalizer = normalizers.Sequence([])
+        steps = [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence(steps)
         mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self._tokenizer.get_vocab()
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
         self._parts = UnitCache(self._encode_parts, np.uint32)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], letters: bool = False) -> list[list[int]]:
+        tokenizer = self._letters if letters else self._tokenizer
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        out: list[list[int]] = [[] for _ in parts]
+        order, lengths, ids = [], [], []
+        alone = [i for i, part in enumerate(parts) if part and not part.isalpha()]
         letters = [i for i, part in enumerate(parts) if part.isalpha()]
-        alone = [i for i, part in enumerate(parts) if not part.isalpha()]
         for first in range(0, len(letters), 500):
             group = letters[first : first + 500]
-            ids = np.array(self._encode([" ".join(parts[i] for i in group)])[0], np.uint32)
-            ends = np.flatnonzero(self._ends[ids]) + 1
+            joined = " ".join([parts[i] for i in group])
+            plain = is_normalized("NFC", joined) and _UNUSUAL_CASE.isdisjoint(joined)
+            own = np.array(self._encode([joined], letters=plain)[0], np.uint32)
+            ends = np.flatnonzero(self._ends[own]) + 1
             if len(ends) == len(group):
-                for i, own in zip(group, np.split(ids, ends[:-1]), strict=True):
-                    out[i] = own
+                order += group
+                lengths.append(np.diff(ends, prepend=0))
+                ids.append(own)
             else:
                 alone += group
-        for i, own in zip(alone, self._encode([parts[i] for i in alone]), strict=True):
-            out[i] = own
-        lengths = np.fromiter(map(len, out), np.int64, len(out))
-        return np.fromiter(chain.from_iterable(out), np.uint32, int(lengths.sum())), lengths
+        single = self._encode([parts[i] for i in alone])
+        lengths.append(np.fromiter(map(len, single), np.int64, len(single)))
+        ids.append(np.fromiter(chain.from_iterable(single), np.uint32, int(lengths[-1].sum())))
+        found = Ragged(np.uint32)
+        found.extend(np.concatenate(ids), np.concatenate(lengths))
+        # Empty parts come last, where one more row without ids stands for them.
+        found.extend(np.zeros(0, np.uint32), np.zeros(1, np.int64))
+        rows = np.full(len(parts), len(order) + len(alone))
+        rows[order + alone] = np.arange(len(order) + len(alone))
+        return found.take(rows), found.lengths(rows)
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words end to end, and the number of each word's ids."""
         parts: list[str] = []
-        counts = []
-        for word in map(bytes.decode, words):
-            found = _LETTERS.fullmatch(word)
-            if found and found[1].isalpha() and not _UNUSUAL_CASE.intersection(word):
-                own = [found[1].lower(), found[2]] if found[2] else [found[1].lower()]
+        text = b" ".join(words).decode()
+        unusual = not _UNUSUAL_CASE.isdisjoint(text)
+        for letters, marks, rest in islice(_WORD.findall(text), len(words)):
+            if rest or not letters.isalpha() or (unusual and not _UNUSUAL_CASE.isdisjoint(letters)):
+                parts += (letters + marks + rest, "")
             else:
-                own = [word]
-            parts += own
-            counts.append(len(own))
+                parts += (letters.lower(), marks)
         rows = self._parts.rows(parts, len(parts))
-        first = np.cumsum(counts) - counts
-        return self._parts.values.take(rows), np.add.reduceat(self._parts.values.lengths(rows), first)
+        return self._parts.values.take(rows), self._parts.values.lengths(rows).reshape(-1, 2).sum(axis=1)
 
 
 @lru_cache(maxsize=1)
