@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -224,7 +225,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens that
     occur in training texts), ``train_tokens``, ``base_score`` (add-half word
     frequencies) and ``score`` (the context tree). Null texts count as empty.
-    Other columns of ``docs`` are ignored; ``doc_id`` must be unique.
+    Repeated and missing ids keep their rows. Other columns of ``docs`` are ignored.
     """
     scratch = Scratch(docs.sparkSession, "likelihood")
     own = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
@@ -240,8 +241,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_table, run_table = (_Table(*arrays) for arrays in shared.value)
+        row = TaskContext.get().partitionId() << 40
         for batch, texts in pieces(batches):
-            columns = [batch.column("doc_id"), pa.array(texts.n_words + 1)]
+            columns = [pa.array(row + np.arange(len(texts))), batch.column("doc_id"), pa.array(texts.n_words + 1)]
+            row += len(texts)
             for owner, keys, table in ((texts.text_of_word, _word_keys(texts), word_table), (*_runs(texts), run_table)):
                 values = table.find(keys)
                 missing = np.isnan(values)
@@ -249,25 +252,25 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                     pa.array(np.bincount(owner, np.where(missing, 0, values), len(texts)).astype(np.float64)),
                     _rest(owner[missing], keys[missing], len(texts)),
                 ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "word_sum", "words", "run_sum", "runs"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_tokens", "word_sum", "words", "run_sum", "runs"])
 
-    schema = "doc_id long, n_tokens long, word_sum double, words array<long>, run_sum double, runs array<long>"
+    schema = "row long, doc_id long, n_tokens long, word_sum double, words array<long>, run_sum double, runs array<long>"
     found = scratch.write(own.select("doc_id", "text").mapInArrow(look_up, schema))
 
     def rare(column: str, table: DataFrame) -> DataFrame:
         """Sums over what the lookup table lacks."""
-        keys = found.select("doc_id", F.explode(column).alias("key")).groupBy("doc_id", "key").agg(F.count("*").alias("times"))
+        keys = found.select("row", F.explode(column).alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
         value = F.coalesce("value", F.lit(float(np.log10(0.5)))) * F.col("times")
         unknown = F.when(F.col("value").isNull(), F.col("times")).otherwise(0)
-        sums = keys.join(table.select("key", "value"), "key", "left").groupBy("doc_id")
+        sums = keys.join(table.select("key", "value"), "key", "left").groupBy("row")
         return sums.agg(F.sum(value).alias(f"rare_{column}"), F.sum(unknown).alias(f"unknown_{column}"))
 
     tokens = F.col("n_tokens")
     word_sum = F.col("word_sum") + F.coalesce("rare_words", F.lit(0.0)) + end_value
     return (
         found.drop("words", "runs")
-        .join(rare("words", words), "doc_id", "left")
-        .join(rare("runs", runs), "doc_id", "left")
+        .join(rare("words", words), "row", "left")
+        .join(rare("runs", runs), "row", "left")
         .select(
             "doc_id",
             "n_tokens",

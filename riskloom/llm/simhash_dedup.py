@@ -30,6 +30,8 @@ from riskloom.llm.words import pieces
 SEED = 42
 #: Fingerprints in one tile at most, on average.
 TILE = 1024
+#: Ids of documents lie below this number.
+NAMELESS = 1 << 62
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -131,12 +133,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     ``component_id`` is the smallest ``doc_id`` reachable by links, the
     document itself included. Null and empty texts have fingerprint 0, which
-    links like any other. A repeated ``doc_id`` keeps its rows. Other columns
+    links like any other. A repeated ``doc_id`` keeps its rows. Documents
+    without an id link too, and a group that has no id gets none. Other columns
     of ``docs`` are ignored.
     """
     scratch = Scratch(docs.sparkSession, "simhash")
     prints = scratch.write(fingerprints(docs, shingle_words))
-    nodes = scratch.write(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    # Fingerprints that no document with an id has get a node above all ids.
+    nameless = F.xxhash64("fingerprint").bitwiseAND(F.lit(NAMELESS - 1)) + F.lit(NAMELESS)
+    nodes = scratch.write(prints.groupBy("fingerprint").agg(F.coalesce(F.min("doc_id"), nameless).alias("node")))
     groups = connected_components(fingerprint_links(nodes, scratch, max_bits), scratch)
     named = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component_id", "node").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    component = F.when(F.col("component_id") < NAMELESS, F.col("component_id")).alias("component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", component)

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.rows import with_row_keys
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.words import Texts, mix, per_text, pieces, rolling_hashes, run_hashes
 
@@ -169,12 +170,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     A word goes if a window of ``width`` words that covers it also starts in a
     document with a smaller ``doc_id``, judged on the texts as given. What is
     left on both sides of a cut is joined by one space; texts without a cut
-    stay byte for byte. Null texts become empty. Columns of ``docs`` named
-    ``n_words``, ``n_removed`` or ``found`` are left out or replaced.
+    stay byte for byte. Null texts become empty. Of rows that share an id, the
+    later ones count as later documents, and so do rows without an id. Columns
+    of ``docs`` named ``n_words``, ``n_removed`` or ``found`` are left out or replaced.
     """
     docs = docs.drop("n_words", "n_removed", "found")
-    names = docs.columns
-    found = repeated_windows(docs, Scratch(docs.sparkSession, "passages"), width)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    joined = _compressed(docs).join(found, "doc_id", "left")
-    return joined.mapInArrow(_cut(width, names), f"{schema}, n_words long, n_removed long")
+    rows = with_row_keys(docs).withColumnsRenamed({"doc_id": "__own_id", "row_key": "doc_id"})
+    found = repeated_windows(rows, Scratch(docs.sparkSession, "passages"), width)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    joined = _compressed(rows).join(found, "doc_id", "left")
+    cut = joined.mapInArrow(_cut(width, rows.columns), f"{schema}, n_words long, n_removed long")
+    return cut.drop("doc_id").withColumnRenamed("__own_id", "doc_id").select(*docs.columns, "n_words", "n_removed")
