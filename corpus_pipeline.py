@@ -13,6 +13,7 @@ from riskloom.llm.packing import pack_documents
 from riskloom.llm.quality_classifier import keep_good_texts
 from riskloom.llm.quality_rules import keep_good_documents
 from riskloom.llm.queries import training_labels
+from riskloom.llm.rows import with_row_keys
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.simhash_dedup import near_duplicate_groups
 from riskloom.llm.substring_dedup import remove_repeated_passages
@@ -29,21 +30,9 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str
     return keep_good_texts(docs, read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality"))
 
 
-def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, unique and ascending with ``doc_id``; rows without an id come last.
-
-    Ids that are unique serve as keys themselves. Otherwise the rows are
-    numbered and stored, so that a repeated task can't number them anew.
-    """
-    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return docs.withColumn("row_key", F.col("doc_id").cast("long"))
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    return Scratch(docs.sparkSession, "rows").write(ordered.withColumn("row_key", F.monotonically_increasing_id()))
-
-
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, the one with the smallest id."""
-    rows = _with_row_keys(docs)
+    rows = with_row_keys(docs)
     groups = near_duplicate_groups(rows.select(F.col("row_key").alias("doc_id"), "text"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key"))
     return rows.join(first, "row_key", "left_semi").select(docs.columns)
@@ -51,8 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has."""
-    rows = _with_row_keys(docs).withColumnsRenamed({"doc_id": "own_id", "row_key": "doc_id"})
-    kept = remove_repeated_passages(rows).drop("doc_id").withColumnRenamed("own_id", "doc_id")
+    kept = remove_repeated_passages(docs)
     changed = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return kept.withColumn("n_chars", changed).select(docs.columns)
 

@@ -58,7 +58,7 @@ def test_folds_hold_equal_shares_of_each_class(spark):
 
 def test_cross_validation_matches_single_fits(spark):
     loans, names = made_up_loans(spark), ["a", "b", "c"]
-    got = {r.c: r for r in cross_validate(loans, names, "y", (1e-3, 1.0), {0: 1.0, 1: 7.0}).collect()}
+    got = {r.c: r for r in cross_validate(loans, names, "y", (1e-3, 0.1), {0: 1.0, 1: 7.0}).collect()}
     dealt = deal_folds(linear.complete_rows(loans, names), "y", [*names, "y"]).toPandas()
     for c, row in got.items():
         areas = []
@@ -82,8 +82,8 @@ def test_tuned_model_is_saved(spark, small_dir):
     assert registry.load(saved.run_id).linear.features
 
 
-def test_later_months_change_nothing_before(spark, data_dir):
-    scores, applications = tables.model_scores(spark, data_dir), tables.loan_applications(spark, data_dir)
+def test_later_months_change_nothing_before(spark, small_dir):
+    scores, applications = tables.model_scores(spark, small_dir), tables.loan_applications(spark, small_dir)
     early = applications.where("applied_at < '2026-04-01'")
     got = monthly_performance(scores, early).toPandas()
     whole = monthly_performance(scores, applications).where("month < '2026-04-01'").toPandas()
@@ -107,10 +107,10 @@ def test_test_rows_change_no_threshold(spark, small_dir, data_dir, monkeypatch):
         validation.out_of_time(loans, applications.where("applied_at < '2026-05-01'"))
 
 
-def test_retraining_ignores_repeated_deliveries(spark, data_dir, tmp_path):
-    lines = tables.loan_csv_lines(spark, data_dir)
+def test_retraining_ignores_repeated_deliveries(spark, small_dir, tmp_path):
+    lines = tables.loan_csv_lines(spark, small_dir)
     twice = lines.union(lines.withColumn("file_name", F.concat(F.lit("again/"), "file_name")))
-    known, stored = tables.loan_records(spark, data_dir), jobs._stored(spark, data_dir)
+    known, stored = tables.loan_records(spark, small_dir), jobs._stored(spark, small_dir)
     results = []
     for name, source in {"once": lines, "twice": twice}.items():
         registry = ModelRegistry(spark, str(tmp_path / name))
