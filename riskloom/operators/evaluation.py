@@ -9,11 +9,11 @@ out, and groups left with a single class are left out of curve-based results
 
 Exact curves need cumulative counts in descending score order. A window
 partitioned by run alone would put a whole run in one task, and one run may
-hold a large share of all rows. Instead, the distinct scores of each run are
-cut into ``n_buckets`` ranges at approximate quantiles; running sums are
-taken within (run, range) and each range adds the total of all higher ranges,
-from a small per-range table. Counts are integers end to end; AUC and the
-Youden criterion use exact decimal arithmetic.
+hold a large share of all rows. Instead, a hash picks about one distinct score
+in ``range_rows`` as a bound, so a run has as many score ranges as its size
+needs. Running sums are taken within (run, range) and each range adds the total
+of all higher ranges, from a small per-range table. Counts are integers end to
+end; AUC and the Youden criterion use exact decimal arithmetic.
 """
 
 from __future__ import annotations
@@ -72,44 +72,44 @@ def two_class(totals: DataFrame) -> DataFrame:
 
 
 def run_stats(counts: DataFrame, group: list[str]) -> DataFrame:
-    """Per group: P, N and the number of distinct scores."""
-    return counts.groupBy(*_cols(group)).agg(
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
-        F.count(F.lit(1)).alias("__nscores"),
-    )
+    """P and N per group."""
+    return counts.groupBy(*_cols(group)).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
 
 
-def roc_points(
-    counts: DataFrame, group: list[str], n_buckets: int = 64, bucket_rows: int = 200_000
-) -> DataFrame:
+def _range_bounds(counts: DataFrame, group: list[str], range_rows: int) -> DataFrame:
+    """Per group, about every ``range_rows``-th distinct score in ascending order, in blocks of similar number and size."""
+    g = _cols(group)
+    picked = counts.where(F.pmod(F.xxhash64(*g, F.col("score")), F.lit(range_rows)) == 0)
+    bounds = picked.groupBy(*g).agg(F.array_sort(F.collect_list("score")).alias("__all"))
+    width = F.ceil(F.sqrt(F.size("__all"))).cast("int")
+    starts = F.sequence(F.lit(1), F.size("__all"), width)
+    return bounds.select(*g, F.transform(starts, lambda i: F.slice("__all", i, width)).alias("__blocks"))
+
+
+def _range_of(score: Column, blocks: Column) -> Column:
+    """How many bounds lie below ``score``: first the block is found, then the place in it."""
+    block = F.greatest(F.size(F.filter(blocks, lambda b: b[0] < score)), F.lit(1))
+    inside = F.size(F.filter(F.element_at(blocks, block), lambda bound: bound < score))
+    return F.when(blocks.isNull(), F.lit(0)).otherwise((block - 1) * F.size(blocks[0]) + inside)
+
+
+def roc_points(counts: DataFrame, group: list[str], range_rows: int = 200_000) -> DataFrame:
     """Cumulative counts at every distinct score of every two-class group.
 
     Output per (group, score): pos, neg (counts at the score), tp and fp
     (counts with score >= this one), P, N, and next_pos/next_neg (counts at the
     next lower score, null for the lowest), is_first and is_last.
 
-    Groups with more than ``bucket_rows`` distinct scores are cut into
-    ``n_buckets`` score ranges at approximate quantiles; the quantiles are
-    computed only for those groups.
+    Running sums are taken over ranges of about ``range_rows`` distinct scores,
+    however many a group has.
     """
     g = _cols(group)
     stats = two_class(run_stats(counts, group))
-    fractions = [i / n_buckets for i in range(1, n_buckets)]
-    big = stats.where(F.col("__nscores") > bucket_rows).select(*g)
-    bounds = (
-        counts.join(big, group, "left_semi")
-        .groupBy(*g)
-        .agg(F.percentile_approx("score", fractions, 1000).alias("__bounds"))
-    )
-    bucket = F.when(F.col("__bounds").isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(F.col("__bounds"), lambda x: x < F.col("score")))
-    )
     tagged = (
         counts.join(stats, group)
-        .join(bounds, group, "left")
-        .withColumn("__b", bucket)
-        .drop("__bounds", "__nscores")
+        .join(_range_bounds(counts, group, range_rows), group, "left")
+        .withColumn("__b", _range_of(F.col("score"), F.col("__blocks")))
+        .drop("__blocks")
     )
     w = Window.partitionBy(*g, F.col("__b")).orderBy(F.desc("score"))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -244,7 +244,7 @@ class Evaluation:
         label: str = "y_true",
         score: str = "y_proba",
         id_col: str | None = "loan_id",
-        n_buckets: int = 64,
+        range_rows: int = 200_000,
         repeats: bool = False,
     ):
         self.group = group or ["run_id"]
@@ -253,14 +253,14 @@ class Evaluation:
         self.clean = clean_scores(scores, self.group, label, score, id_col, repeats)
         self.totals = class_totals(self.clean, self.group, label)
         self.counts = score_counts(self.clean, self.group, label, score)
-        self.n_buckets = n_buckets
+        self.range_rows = range_rows
         self._points = None
 
     @property
     def points(self) -> DataFrame:
         """Per-score cumulative counts, persisted: curve, AUC and cut-off all read it."""
         if self._points is None:
-            self._points = roc_points(self.counts, self.group, self.n_buckets).persist(StorageLevel.MEMORY_AND_DISK)
+            self._points = roc_points(self.counts, self.group, self.range_rows).persist(StorageLevel.MEMORY_AND_DISK)
         return self._points
 
     def release(self) -> None:
@@ -438,47 +438,41 @@ def approx_auc(
     label: str = "y_true",
     score: str = "y_proba",
     id_col: str | None = "loan_id",
-    n_cuts: int = 300,
+    n_points: int = 2000,
 ) -> DataFrame:
-    """ROC AUC from a coarsened curve, within ``1 / (2 * n_cuts)`` and the error of the quantiles.
+    """ROC AUC from one quantile sketch for each class, without sorting a run's scores.
 
-    Scores are cut at approximate quantiles of the positives and of the
-    negatives, so no bin holds more than ``1 / n_cuts`` of either class, however
-    the scores are spread. A score that equals a cut has a bin of its own, which
-    keeps heavy ties exact. Pairs inside one bin count as ties.
+    Each class stands for itself by ``n_points`` evenly spaced quantiles, and the
+    curve is drawn through these. That adds an error of ``1 / n_points`` at most
+    to that of the sketches (about 0.0004 in rank; none below some 16,000 rows
+    of a class).
     """
     group = group or ["run_id"]
     g = _cols(group)
-    counts = score_counts(clean_scores(scores, group, label, score, id_col), group, label, score)
-    fractions = F.array(*[F.lit(i / n_cuts) for i in range(1, n_cuts)])
+    clean = clean_scores(scores, group, label, score, id_col)
+    value, positive = F.col(score).cast("double"), F.col(label) == 1
 
-    def cuts(side: str) -> Column:
-        return F.percentile_approx(F.when(F.col(side) > 0, F.col("score")), fractions, 10000)
+    def sketch(rows: Column) -> Column:
+        return F.kll_sketch_agg_double(F.when(rows, value), F.lit(16384))
 
-    clean = clean_scores(scores, group, label, score, id_col)
-    sides = clean.select(*g, F.col(score).alias("score"), F.col(label).alias("pos"), (1 - F.col(label)).alias("neg"))
-    stats = two_class(
-        sides.groupBy(*g).agg(
-            F.sum(F.col("pos").cast("long")).alias("P"),
-            F.sum(F.col("neg").cast("long")).alias("N"),
-            F.array_sort(F.array_distinct(F.concat(F.coalesce(cuts("pos"), F.array()), F.coalesce(cuts("neg"), F.array())))).alias("__cuts"),
-        )
-    )
-    below = F.size(F.filter("__cuts", lambda c: c < F.col("score")))
-    binned = counts.join(stats, group).withColumn("__bin", 2 * below + F.array_contains("__cuts", F.col("score")).cast("int"))
-    per_bin = binned.groupBy(*g, "__bin", "P", "N").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    w = Window.partitionBy(*g).orderBy(F.desc("__bin")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bin = per_bin.withColumn("tp", F.sum("pos").over(w))
-    num = F.sum(F.col("neg").cast(DEC) * (F.lit(2) * F.col("tp") - F.col("pos")).cast(DEC))
-    agg = per_bin.groupBy(*g, "P", "N").agg(num.alias("__num"))
-    return agg.select(
-        *g,
-        F.col("P").alias("positives"),
-        F.col("N").alias("negatives"),
-        (F.col("__num").cast("double") / (F.lit(2.0) * F.col("P").cast("double") * F.col("N").cast("double"))).alias(
-            "approx_auc"
-        ),
+    sketches = clean.groupBy(*g).agg(
+        F.count_if(positive).alias("positives"),
+        F.count_if(~positive).alias("negatives"),
+        sketch(positive).alias("__pos"),
+        sketch(~positive).alias("__neg"),
     )
+    places = F.array(*[F.lit((i + 0.5) / n_points) for i in range(n_points)])
+    def points(column: str, positives: int) -> Column:
+        sides = F.lit(positives).alias("pos"), F.lit(1 - positives).alias("neg")
+        return F.transform(F.kll_sketch_get_quantile_double(column, places), lambda x: F.struct(x.alias("score"), *sides))
+
+    by_run = [*g, F.col("positives"), F.col("negatives")]
+    both = sketches.where("positives > 0 AND negatives > 0").select(*by_run, F.inline(F.concat(points("__pos", 1), points("__neg", 0))))
+    counts = both.groupBy(*by_run, "score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    above = Window.partitionBy(*g).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("tp", F.sum("pos").over(above))
+    pairs = F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos")))
+    return ranked.groupBy(*by_run).agg((pairs / (2 * n_points**2)).alias("approx_auc"))
 
 
 def calibration_table(

@@ -5,8 +5,9 @@ earlier output. Spark writes task files to a staging area and publishes them
 only at job commit, so a stopped write never leaves a half-visible result,
 and a rerun overwrites whatever a stopped run left behind: there is always
 exactly one complete copy. Reading back with a filter on ``split`` prunes the
-other partition's files. The fitted levels and scaler are stored next to the
-rows, so new rows can be prepared the same way.
+other partition's files. The fitted levels and scaler are a row of the same
+table in a partition of its own: they are published together with the rows that
+they belong to, and new rows can be prepared the same way.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from riskloom.sources import tables
 
 
 #: Raise this when preparation changes what it writes, so that older copies are not used again.
-PREPARATION_VERSION = 2
+PREPARATION_VERSION = 3
+#: The partition with the fitted levels and scaler, as JSON in a column of the same name.
+_FITTED = "fitted"
 
 
 @dataclass
@@ -52,22 +55,19 @@ def prepared_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_prepared(spark: SparkSession, prepared: prep.PreparedLoans, path: str) -> None:
-    """Write rows partitioned by split, and the fitted levels and scaler next to them."""
-    prepared.rows.write.mode("overwrite").partitionBy(prep.SPLIT).parquet(f"{path}/rows")
-    meta = json.dumps(
-        {"levels": prepared.levels.to_json(), "scaler": prepared.scaler.to_json(), "features": prepared.features}
-    )
-    schema = T.StructType([T.StructField("meta", T.StringType())])
-    spark.createDataFrame([(meta,)], schema).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+    """Write rows partitioned by split, with the fitted levels and scaler, in one job."""
+    fitted = {"levels": prepared.levels.to_json(), "scaler": prepared.scaler.to_json(), "features": prepared.features}
+    note = spark.createDataFrame([(_FITTED, json.dumps(fitted))], f"{prep.SPLIT} string, {_FITTED} string").coalesce(1)
+    table = prepared.rows.unionByName(note, allowMissingColumns=True)
+    table.write.mode("overwrite").partitionBy(prep.SPLIT).parquet(f"{path}/rows")
 
 
 def load_prepared(spark: SparkSession, path: str) -> StoredPreparation:
     """Read stored rows back with features and label in one row, in model order."""
-    meta = json.loads(spark.read.json(f"{path}/meta").collect()[0]["meta"])
+    table = spark.read.parquet(f"{path}/rows")
+    meta = json.loads(table.where(F.col(prep.SPLIT) == _FITTED).select(_FITTED).first()[0])
     features = list(meta["features"])
-    rows = spark.read.parquet(f"{path}/rows").select(
-        prep.ROW_ID, prep.SPLIT, *features, LOANS.label
-    )
+    rows = table.where(F.col(prep.SPLIT) != _FITTED).select(prep.ROW_ID, prep.SPLIT, *features, LOANS.label)
     return StoredPreparation(
         rows,
         CategoryLevels.from_json(meta["levels"]),
@@ -101,28 +101,24 @@ def input_fingerprint(raw: DataFrame) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def stored_or_prepared(spark: SparkSession, data_dir: str) -> StoredPreparation:
-    """What the last write left, as it is; prepares and writes the rows only where there is nothing."""
-    path = prepared_path(spark, data_dir)
+def _load_or_prepare(spark: SparkSession, data_dir: str, path: str) -> StoredPreparation:
     try:
         return load_prepared(spark, path)
     except AnalysisException:
         return prepare_and_store(spark, data_dir, path)
 
 
+def stored_or_prepared(spark: SparkSession, data_dir: str) -> StoredPreparation:
+    """What the last write left, as it is; prepares and writes the rows only where there is nothing."""
+    return _load_or_prepare(spark, data_dir, prepared_path(spark, data_dir))
+
+
 def stored_for_training(spark: SparkSession, data_dir: str) -> StoredPreparation:
     """Prepared rows for model fitting, prepared once per distinct input content.
 
-    The stored copy lives in a folder named by the input's fingerprint; its
-    metadata is written after the rows, so a folder with metadata holds a
-    complete copy. Changed input gives a new fingerprint and a new copy, so
-    training never reads rows prepared from other data.
+    The stored copy lives in a folder named by the input's fingerprint. Changed
+    input gives a new fingerprint and a new copy, so training never reads rows
+    prepared from other data.
     """
     fp = input_fingerprint(tables.loan_records(spark, data_dir))
-    path = f"{job_root(spark, data_dir)}/prepared-{fp}"
-    try:
-        if spark.read.json(f"{path}/meta").take(1):
-            return load_prepared(spark, path)
-    except AnalysisException:
-        pass
-    return prepare_and_store(spark, data_dir, path)
+    return _load_or_prepare(spark, data_dir, f"{job_root(spark, data_dir)}/prepared-{fp}")

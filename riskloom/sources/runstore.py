@@ -49,12 +49,12 @@ def upsert_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def upsert_summary(spark: SparkSession, summary: DataFrame, path: str) -> None:
-    """Upsert summaries keyed by model name; of two runs the one with the later ``end_time`` stays."""
+    """Upsert summaries keyed by model name; of two runs the one with the later ``end_time`` stays, at a tie the larger run id."""
     rows = summary.select(*SUMMARY_COLUMNS, "end_time")
     stored = read_if_exists(spark, path, rows.schema)
     if stored is not None:
-        newer = stored.select("model_name", F.col("end_time").alias("stored_end"))
-        rows = rows.join(newer, "model_name", "left").where("stored_end IS NULL OR end_time >= stored_end").drop("stored_end")
+        before = stored.select("model_name", F.struct("end_time", "run_id").alias("stored"))
+        rows = rows.join(before, "model_name", "left").where("stored IS NULL OR struct(end_time, run_id) >= stored").drop("stored")
         rows = cut_lineage(rows, "summary")
     upsert_partitions(rows, path, "model_name")
 

@@ -70,8 +70,8 @@ def test_auc_matches_pair_counting_and_bucketing_changes_nothing(spark):
     for g, (pos, neg) in groups.items():
         assert auc[g] == pytest.approx(_brute_auc(pos, neg), abs=1e-12)
     # Force many score ranges per run: cumulative counts must not change.
-    small = roc_points(ev.counts, ["run_id"], n_buckets=8, bucket_rows=3)
-    whole = roc_points(ev.counts, ["run_id"], n_buckets=8, bucket_rows=10**9)
+    small = roc_points(ev.counts, ["run_id"], range_rows=3)
+    whole = roc_points(ev.counts, ["run_id"], range_rows=10**9)
     cols = ["run_id", "score", "tp", "fp", "next_pos", "next_neg", "is_first", "is_last"]
     assert sorted(small.select(*cols).collect()) == sorted(whole.select(*cols).collect())
     approx = {r["run_id"]: r["approx_auc"] for r in approx_auc(df).collect()}

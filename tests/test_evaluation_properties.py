@@ -32,11 +32,8 @@ def test_auc_and_cutoff_match_brute_force(spark, runs):
     for r, run in enumerate(runs):
         rows += [(f"r{r}", f"l{i}", y, s / 10.0) for i, (y, s) in enumerate(run)]
     df = spark.createDataFrame(rows, "run_id string, loan_id string, y_true int, y_proba double")
-    ev = Evaluation(df, n_buckets=4)
-    # Force several score ranges per run, the path taken by very large runs.
-    from riskloom.operators import evaluation
-
-    ev._points = evaluation.roc_points(ev.counts, ["run_id"], n_buckets=4, bucket_rows=2)
+    # Several score ranges per run, as very large runs have them.
+    ev = Evaluation(df, range_rows=2)
     got = {r["run_id"]: (r["roc_auc"], r["threshold"]) for r in ev.optimal().collect()}
     for r, run in enumerate(runs):
         want = _brute([(y, s / 10.0) for y, s in run])

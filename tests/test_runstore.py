@@ -30,6 +30,13 @@ def test_summary_of_an_older_run_replaces_nothing(spark, tmp_path):
     assert {r["model_name"]: r["run_id"] for r in runstore.read_summary(spark, path).collect()} == {"A": "newer", "B": "first"}
 
 
+def test_of_two_runs_that_end_together_the_larger_id_stays(spark, tmp_path):
+    path = str(tmp_path / "summary")
+    for run in ("r2", "r1", "r3", "r1"):
+        runstore.upsert_summary(spark, _summary(spark, ("A", run, 5)), path)
+    assert [r["run_id"] for r in runstore.read_summary(spark, path).collect()] == ["r3"]
+
+
 def test_append_new_never_repeats_keys(spark, tmp_path):
     path = str(tmp_path / "params")
     schema = "run_id string, param_key string, param_value string"
