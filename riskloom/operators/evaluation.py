@@ -461,7 +461,7 @@ def approx_auc(
         sketch(positive).alias("__pos"),
         sketch(~positive).alias("__neg"),
     )
-    places = F.array(*[F.lit((i + 0.5) / n_points) for i in range(n_points)])
+    places = F.expr(f"array({', '.join(f'{(i + 0.5) / n_points!r}D' for i in range(n_points))})")
     def points(column: str, positives: int) -> Column:
         sides = F.lit(positives).alias("pos"), F.lit(1 - positives).alias("neg")
         return F.transform(F.kll_sketch_get_quantile_double(column, places), lambda x: F.struct(x.alias("score"), *sides))
