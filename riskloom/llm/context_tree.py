@@ -22,10 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.lookup import Lookup, most_frequent
 from riskloom.llm.scratch import Scratch
-from riskloom.llm.words import Texts, mix, pieces
+from riskloom.llm.words import Texts, pieces
 
-DEPTH = 5
+DEPTH = 7
 #: Entries of a broadcast lookup table at most.
 TABLE_ROWS = 1 << 20
 #: Counts that a task holds before it hands them on.
@@ -177,43 +178,6 @@ def _run_scores(runs: DataFrame) -> DataFrame:
     return runs.groupBy(ends).applyInPandas(score, "key long, n long, value double")
 
 
-class _Table:
-    """Values by 64-bit key, for many keys at a time."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self._shift = np.uint64(64 - max(8, len(keys).bit_length() + 1))
-        slots = 1 << int(64 - self._shift)
-        self._keys, self._values = np.zeros(slots, np.uint64), np.full(slots, np.nan, values.dtype)
-        at = mix(keys) >> self._shift
-        self._keys[at], self._values[at] = keys, values
-        other = self._keys[at] != keys  # lost their slot to another key
-        order = np.argsort(keys[other])
-        self._rest, self._rest_values = keys[other][order], values[other][order]
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each key, not a number where there is none."""
-        at = mix(keys) >> self._shift
-        out = np.where(self._keys[at] == keys, self._values[at], self._values.dtype.type(np.nan))
-        missing = np.flatnonzero(np.isnan(out))
-        if len(missing) and len(self._rest):
-            place = np.minimum(np.searchsorted(self._rest, keys[missing]), len(self._rest) - 1)
-            out[missing] = np.where(self._rest[place] == keys[missing], self._rest_values[place], np.nan)
-        return out
-
-
-def _common(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of ``table`` with the highest ``n``, ``TABLE_ROWS`` at most."""
-    size = F.floor(F.log2(F.col("n") + 1)).alias("size")
-    total, least = 0, 64
-    for row in sorted(table.groupBy(size).count().collect(), reverse=True):
-        total += row[1]
-        if total > TABLE_ROWS:
-            break
-        least = row[0]
-    found = table.where(size >= least).select("key", "value").toArrow()
-    return found["key"].to_numpy().view(np.uint64), found["value"].to_numpy()
-
-
 def _rest(owner: np.ndarray, keys: np.ndarray, n_texts: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(n_texts + 1)).astype(np.int32)), pa.array(keys.view(np.int64)))
 
@@ -236,11 +200,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     end = words.where(F.col("key") == int(_END)).select("value").first()
     end_value, end_known = (end.value, 1) if end else (float(np.log10(0.5)), 0)
-    run_keys, run_values = _common(runs)
-    shared = docs.sparkSession.sparkContext.broadcast((_common(words), (run_keys, run_values.astype(np.float32))))
+    tables = [most_frequent(table, "value", TABLE_ROWS) for table in (words, runs)]
+    arrays = [(keys, values.to_numpy().astype(kind)) for (keys, values), kind in zip(tables, (np.float64, np.float32), strict=True)]
+    shared = docs.sparkSession.sparkContext.broadcast(arrays)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_table, run_table = (_Table(*arrays) for arrays in shared.value)
+        word_table, run_table = (Lookup(*table) for table in shared.value)
         row = TaskContext.get().partitionId() << 40
         for batch, texts in pieces(batches):
             columns = [pa.array(row + np.arange(len(texts))), batch.column("doc_id"), pa.array(texts.n_words + 1)]

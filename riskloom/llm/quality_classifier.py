@@ -1,93 +1,125 @@
 """Text quality as a calibrated probability, from random-indexing word vectors.
 
-Every word belongs to two terms: the word itself and its form (``Aa,`` for
-``Word,``), each hashed to one of ``TERMS`` slots. A slot has a fixed sparse
-random index vector. Its word vector is the sum of the index vectors of all
-neighbours that it has anywhere in the corpus. A document is the mean of its
-words' vectors, with a few measures of how much its words repeat. A two-layer
+Every word gives two terms: the word itself and its form (``Aa,`` for
+``Word,``). A term's hash fixes its sparse random index vector. Its word vector
+points to the sum of the index vectors of all neighbours that it has anywhere
+in the corpus; the sums are taken in Spark, so each term has a vector of its own
+however many there are. A document is the mean of its terms' vectors, with a
+few measures of how much its words repeat. The vectors of frequent terms lie in
+a lookup table of bounded size, those of all others are joined. A two-layer
 network learns from labelled documents, and a temperature fitted on documents
 that it has not seen makes its output a probability.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.labelled import adam, labelled_sample, sigmoid
-from riskloom.llm.words import Texts, per_text, pieces
+from riskloom.llm.labelled import SAMPLE_ROWS, adam, labelled_sample, sigmoid
+from riskloom.llm.lookup import Lookup, most_frequent
+from riskloom.llm.rows import with_row_keys
+from riskloom.llm.scratch import Scratch
+from riskloom.llm.words import Texts, mix, per_text, pieces
 
-#: Slots for words and as many for forms; with ``DIMENSIONS`` this bounds the table of word vectors.
-TERMS = 2048
 DIMENSIONS = 32
+#: Terms whose vectors every task holds at most.
+TABLE_ROWS = 1 << 19
+#: Terms that a task sums up before it hands them on.
+_HELD = 1 << 18
 _NONZERO = 4
+#: Length of a word vector, whose entries are rounded to integers.
+_LENGTH = 127
 
 _form = np.arange(256, dtype=np.uint8)
 _form[65:91], _form[97:123], _form[128:], _form[48:58] = 65, 97, 97, 48
 
 
 def _terms(texts: Texts) -> np.ndarray:
-    """The two slots of each word."""
+    """Keys of each word (even) and of its form (odd)."""
     forms = _form[texts.data]
     kept = texts.in_word.copy()
     kept[1:] &= (forms[1:] != forms[:-1]) | ~texts.in_word[:-1]
     kept[texts.starts] = True
     place = np.concatenate([[0], np.cumsum(kept)])
     hashes = texts.span_hashes(place[texts.starts], place[texts.ends], forms[kept])
-    return np.stack([texts.hashes % np.uint64(TERMS), TERMS + hashes % np.uint64(TERMS)]).astype(np.int64)
-
-
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Positions and signs of the non-zero entries of every slot's index vector."""
-    rng = np.random.default_rng(1)
-    return rng.integers(0, DIMENSIONS, (2 * TERMS, _NONZERO)), rng.choice([-1.0, 1.0], (2 * TERMS, _NONZERO))
-
-
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """A unit vector for each slot, from the neighbours of every word of every document."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, sign = _index_vectors()
-        total = np.zeros(2 * TERMS * DIMENSIONS)
-        for _, texts in pieces(batches):
-            words = _terms(texts)
-            inside = texts.text_of_word[1:] == texts.text_of_word[:-1]
-            left, right = words[:, :-1][:, inside], words[:, 1:][:, inside]
-            for kind in (0, 1):
-                for own, other in ((left[kind], right[kind]), (right[kind], left[kind])):
-                    for k in range(_NONZERO):
-                        total += np.bincount(own * DIMENSIONS + at[other, k], sign[other, k], len(total))
-        rows = total.reshape(-1, DIMENSIONS)
-        filled = np.flatnonzero(rows.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(list(rows[filled]), pa.list_(pa.float64()))], ["term", "vector"])
-
-    sums = [F.sum(F.col("vector")[i]) for i in range(DIMENSIONS)]
-    found = docs.select("text").mapInArrow(gather, "term long, vector array<double>").groupBy("term").agg(*sums).collect()
-    out = np.zeros((2 * TERMS, DIMENSIONS))
-    for term, *vector in found:
-        out[term] = vector
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
-
-
-def document_features(texts: Texts, table: np.ndarray) -> np.ndarray:
-    """Means of the word vectors in ``table``, and how much the words repeat, for each text."""
-    words, bounds = _terms(texts), texts.word_bounds
-    size = np.maximum(texts.n_words, 1)[:, None]
-    pooled = []
-    for kind in (0, 1):
-        sums = np.concatenate([np.zeros((1, DIMENSIONS)), np.cumsum(table[words[kind]], axis=0, dtype=np.float64)])
-        pooled.append((sums[bounds[1:]] - sums[bounds[:-1]]) / size)
+    return np.stack([texts.hashes & ~np.uint64(1), hashes | np.uint64(1)])
+
+
+def _index_vectors(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and signs of the non-zero entries of every key's index vector."""
+    bits = mix(keys)[:, None]
+    entry = np.arange(_NONZERO, dtype=np.uint64)
+    positions = (bits >> (np.uint64(8) * entry)) % np.uint64(DIMENSIONS)
+    return positions.astype(np.int64), 1.0 - 2.0 * (bits >> (np.uint64(40) + entry) & np.uint64(1))
+
+
+def _neighbour_sums(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms, how often each occurs, and the sum of its neighbours' index vectors."""
+    keys, at = np.unique(_terms(texts), return_inverse=True)
+    at = at.reshape(2, -1)
+    inside = texts.text_of_word[1:] == texts.text_of_word[:-1]
+    left, right = at[:, :-1][:, inside].ravel(), at[:, 1:][:, inside].ravel()
+    own, other = np.concatenate([left, right]), np.concatenate([right, left])
+    positions, signs = _index_vectors(keys)
+    cells = own[:, None] * DIMENSIONS + positions[other]
+    sums = np.bincount(cells.ravel(), signs[other].ravel(), len(keys) * DIMENSIONS)
+    return keys, np.bincount(at.ravel(), minlength=len(keys)), sums.reshape(-1, DIMENSIONS).astype(np.int32)
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, n, sums = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(n[order], first), np.add.reduceat(sums[order], first, axis=0, dtype=np.int32)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(keys: np.ndarray, n: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), _lists(sums)], ["key", "n", "sums"])
+
+    parts = []
+    for _, texts in pieces(batches):
+        if not len(texts.starts):
+            continue
+        parts.append(_neighbour_sums(texts))
+        if sum(len(keys) for keys, _, _ in parts) > 2 * _HELD:
+            parts = [_merged(parts)]
+            if len(parts[0][0]) > _HELD:
+                yield rows(*parts.pop())
+    if parts:
+        yield rows(*_merged(parts))
+
+
+def word_vectors(docs: DataFrame) -> DataFrame:
+    """``key``, ``n`` (occurrences) and ``vector`` of every term, from the neighbours it has in all documents."""
+    sums = [F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(DIMENSIONS)]
+    found = docs.select("text").mapInArrow(_gather, "key long, n long, sums array<int>").groupBy("key").agg(F.sum("n").alias("n"), *sums)
+    squares = sum((F.col(f"s{i}").cast("double") ** 2 for i in range(DIMENSIONS)), F.lit(0.0))
+    scaled = found.withColumn("scale", _LENGTH / F.greatest(F.sqrt(squares), F.lit(1.0)))
+    return scaled.select("key", "n", F.array(*[F.round(F.col(f"s{i}") * F.col("scale")).cast("short") for i in range(DIMENSIONS)]).alias("vector"))
+
+
+def _repeats(texts: Texts) -> np.ndarray:
+    """Share of words that equal the one before, share of distinct words, and the logarithm of the number of words."""
+    size = np.maximum(texts.n_words, 1)
     same = np.zeros(len(texts.starts), bool)
     same[1:] = texts.hashes[1:] == texts.hashes[:-1]
     order = np.lexsort((texts.hashes, texts.text_of_word))
     new = np.ones(len(order), bool)
     new[1:] = (texts.hashes[order[1:]] != texts.hashes[order[:-1]]) | (texts.text_of_word[order[1:]] != texts.text_of_word[order[:-1]])
-    return np.concatenate([*pooled, per_text(same, bounds)[:, None] / size, per_text(new, bounds)[:, None] / size, np.log(size)], axis=1)
+    return np.stack([per_text(same, texts.word_bounds) / size, per_text(new, texts.word_bounds) / size, np.log(size)], axis=1)
 
 
 @dataclass
@@ -138,30 +170,78 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 24, steps: int = 150
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> Callable[[Texts], np.ndarray]:
-    """A function from texts to their probabilities of being of good quality."""
-    table = word_vectors(docs)
-    sample = dict(tuple(row) for row in labelled_sample(labels).collect())
-    shared = docs.sparkSession.sparkContext.broadcast((table, np.array(sorted(sample), np.int64)))
-
-    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors, known = shared.value
-        for batch in batches:
-            wanted = np.isin(batch.column("doc_id").to_numpy(zero_copy_only=False), known)
-            for part, texts in pieces(iter([batch.filter(pa.array(wanted))])):
-                column = pa.array(list(document_features(texts, vectors)), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), column], ["doc_id", "features"])
-
-    rows = docs.select("doc_id", "text").mapInArrow(pool, "doc_id long, features array<double>").collect()
+@dataclass
+class WordVectors:
+    """The stored vectors of all terms, and those of the frequent ones in every task."""
+
+    stored: DataFrame
+    frequent: Broadcast
+    scratch: Scratch
+
+    @classmethod
+    def fit(cls, docs: DataFrame) -> WordVectors:
+        scratch = Scratch(docs.sparkSession, "quality")
+        stored = scratch.write(word_vectors(docs))
+        keys, vectors = most_frequent(stored, "vector", TABLE_ROWS)
+        table = vectors.combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS).astype(np.int8)
+        return cls(stored, docs.sparkSession.sparkContext.broadcast((keys, table)), scratch)
+
+    def features(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``features`` of every row: means of the word and form vectors, and how much the words repeat."""
+        shared = self.frequent
+
+        def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, vectors = shared.value
+            table = Lookup(keys, np.arange(len(keys), dtype=np.float64))
+            vectors = np.concatenate([vectors, np.zeros((1, DIMENSIONS), np.int8)])
+            row = TaskContext.get().partitionId() << 40
+            for batch, texts in pieces(batches):
+                terms, bounds = _terms(texts), texts.word_bounds
+                place = table.find(terms.ravel()).reshape(terms.shape)
+                missing = np.isnan(place)
+                place = np.where(missing, len(keys), place).astype(np.int64)
+                sums = []
+                for kind in (0, 1):
+                    running = np.concatenate([np.zeros((1, DIMENSIONS), np.int64), np.cumsum(vectors[place[kind]], axis=0, dtype=np.int64)])
+                    sums.append(running[bounds[1:]] - running[bounds[:-1]])
+                word, kind = np.nonzero(missing.T)
+                ends = np.searchsorted(word, bounds).astype(np.int32)
+                rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(terms[kind, word].view(np.int64)))
+                columns = [pa.array(row + np.arange(len(texts))), batch.column("doc_id"), pa.array(np.maximum(texts.n_words, 1))]
+                row += len(texts)
+                names = ["row", "doc_id", "size", "sums", "repeats", "rare"]
+                yield pa.RecordBatch.from_arrays([*columns, _lists(np.concatenate(sums, axis=1)), _lists(_repeats(texts)), rare], names)
+
+        schema = "row long, doc_id long, size long, sums array<long>, repeats array<double>, rare array<long>"
+        found = self.scratch.write(docs.select("doc_id", "text").mapInArrow(pool, schema))
+        joined = found.select("row", F.explode("rare").alias("key")).join(self.stored, "key")
+        is_form = F.col("key").bitwiseAND(F.lit(1))
+        sums = [F.sum(F.when(is_form == kind, F.col("vector")[i]).otherwise(0)) for kind in (0, 1) for i in range(DIMENSIONS)]
+        rare = joined.groupBy("row").agg(F.array(*sums).alias("more"))
+        total = F.when(F.col("more").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "more", lambda a, b: a + b))
+        means = F.transform(total, lambda x: x / (_LENGTH * F.col("size")))
+        return found.drop("rare").join(rare, "row", "left").select("doc_id", F.concat(means, "repeats").alias("features"))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[WordVectors, Network]:
+    """Word vectors of all ``docs`` and a network fitted on a bounded sample of the labelled ones."""
+    vectors = WordVectors.fit(docs)
+    sample = labelled_sample(labels).dropDuplicates(["doc_id"])
+    # At most SAMPLE_ROWS labels; the limit holds where an id stands for several texts.
+    own = vectors.scratch.write(docs.join(F.broadcast(sample.select("doc_id")), "doc_id", "left_semi").select("doc_id", "text"))
+    rows = vectors.features(own).join(sample, "doc_id").orderBy("doc_id", "features").limit(SAMPLE_ROWS).collect()
     x = np.array([row.features for row in rows]).reshape(-1, 2 * DIMENSIONS + 3)
-    model = fit_network(x, np.array([sample[row.doc_id] for row in rows], np.float64))
-    fitted = docs.sparkSession.sparkContext.broadcast((table, model))
+    return vectors, fit_network(x, np.array([row.label for row in rows], np.float64))
+
 
-    def probabilities(texts: Texts) -> np.ndarray:
-        vectors, network = fitted.value
-        return network.probabilities(document_features(texts, vectors))
+def _scores(docs: DataFrame, vectors: WordVectors, network: Network) -> DataFrame:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+            found = network.probabilities(x) if len(x) else np.zeros(0)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
 
-    return probabilities
+    return vectors.features(docs).mapInArrow(score, "doc_id long, score double")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -170,17 +250,12 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``label`` (1: good) of documents to learn
     from; the network sees a bounded sample of them (``labelled.SAMPLE_ROWS``),
     the word vectors all documents. Null and empty texts get a score like any
-    other. Without labels of both classes all scores are equal. Other columns
-    of ``docs`` are ignored.
+    other, and every row keeps its own where ids are missing or repeated.
+    Without labels of both classes all scores are equal. Other columns of
+    ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    probabilities = fit_quality(docs, labels)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in pieces(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(probabilities(texts))], ["doc_id", "score"])
-
-    return docs.mapInArrow(score, "doc_id long, score double")
+    return _scores(docs, *fit_quality(docs, labels))
 
 
 def keep_good_texts(docs: DataFrame, corpus: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -189,10 +264,8 @@ def keep_good_texts(docs: DataFrame, corpus: DataFrame, labels: DataFrame, thres
     The classifier learns from ``corpus``, which may hold documents that earlier
     steps have taken out of ``docs``; see ``score_quality``.
     """
-    probabilities = fit_quality(corpus.select(F.col("doc_id").cast("long"), "text"), labels)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in pieces(batches):
-            yield batch.filter(pa.array(probabilities(texts) >= threshold))
-
-    return docs.mapInArrow(keep, docs.schema)
+    fitted = fit_quality(corpus.select(F.col("doc_id").cast("long"), "text"), labels)
+    rows = with_row_keys(docs)
+    scores = _scores(rows.select(F.col("row_key").alias("doc_id"), "text"), *fitted)
+    good = scores.where(F.col("score") >= threshold).select(F.col("doc_id").alias("row_key"))
+    return rows.join(good, "row_key", "left_semi").select(docs.columns)
