@@ -78,16 +78,37 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(n[order], first), np.add.reduceat(sums[order], first, axis=0, dtype=np.int32)
+    return keys[first], np.add.reduceat(n[order], first), np.add.reduceat(sums[order], first, axis=0, dtype=sums.dtype)
 
 
 def _lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
 
 
+def _packed(rows: np.ndarray) -> pa.Array:
+    """Each row's numbers as one binary value."""
+    rows = np.ascontiguousarray(rows)
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(rows)])
+
+
+def _unpacked(column: pa.Array) -> np.ndarray:
+    """Vectors from binary values: bytes where these are enough, else 32-bit integers."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    data, wide = np.frombuffer(column.buffers()[2], np.uint8), np.diff(ends) > DIMENSIONS
+    out = np.empty((len(column), DIMENSIONS), np.int64)
+    for rows, kind in ((~wide, np.int8), (wide, np.int32)):
+        width = DIMENSIONS * np.dtype(kind).itemsize
+        out[rows] = data[ends[:-1][rows][:, None] + np.arange(width)].view(kind)
+    return out
+
+
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(keys: np.ndarray, n: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), _lists(sums)], ["key", "n", "sums"])
+    def rows(keys: np.ndarray, n: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+        wide = np.abs(sums).max(axis=1) > 127
+        for own, kind in ((~wide, np.int8), (wide, np.int32)):
+            columns = [pa.array(keys[own].view(np.int64)), pa.array(n[own]), _packed(sums[own].astype(kind))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "sums"])
 
     parts = []
     for _, texts in pieces(batches):
@@ -97,18 +118,44 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(len(keys) for keys, _, _ in parts) > 2 * _HELD:
             parts = [_merged(parts)]
             if len(parts[0][0]) > _HELD:
-                yield rows(*parts.pop())
+                yield from rows(*parts.pop())
     if parts:
-        yield rows(*_merged(parts))
+        yield from rows(*_merged(parts))
+
+
+def _totals(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sums for each key of parts that come in the order of their keys; only the last key is held back."""
+    held = []
+    for part in parts:
+        keys, n, sums = _merged([*held, part])
+        held = [(keys[-1:], n[-1:], sums[-1:])]
+        yield keys[:-1], n[:-1], sums[:-1]
+    yield from held
+
+
+def _directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = ((b.column("key").to_numpy(), b.column("n").to_numpy(), _unpacked(b.column("sums"))) for b in batches if b.num_rows)
+    for keys, n, sums in _totals(parts):
+        length = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+        vectors = np.rint(sums * (_LENGTH / length)).astype(np.int8)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n), _packed(vectors)], ["key", "n", "vector"])
 
 
 def word_vectors(docs: DataFrame) -> DataFrame:
     """``key``, ``n`` (occurrences) and ``vector`` of every term, from the neighbours it has in all documents."""
-    sums = [F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(DIMENSIONS)]
-    found = docs.select("text").mapInArrow(_gather, "key long, n long, sums array<int>").groupBy("key").agg(F.sum("n").alias("n"), *sums)
-    squares = sum((F.col(f"s{i}").cast("double") ** 2 for i in range(DIMENSIONS)), F.lit(0.0))
-    scaled = found.withColumn("scale", _LENGTH / F.greatest(F.sqrt(squares), F.lit(1.0)))
-    return scaled.select("key", "n", F.array(*[F.round(F.col(f"s{i}") * F.col("scale")).cast("short") for i in range(DIMENSIONS)]).alias("vector"))
+    found = docs.select("text").mapInArrow(_gather, "key long, n long, sums binary")
+    return found.repartition("key").sortWithinPartitions("key").mapInArrow(_directions, "key long, n long, vector binary")
+
+
+def _rare_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the word and of the form vectors for each row."""
+
+    def part(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        vectors, form = _unpacked(batch.column("vector")), batch.column("key").to_numpy()[:, None] & 1
+        return batch.column("row").to_numpy(), np.ones(len(vectors), np.int64), np.concatenate([vectors * (1 - form), vectors * form], axis=1)
+
+    for rows, _, sums in _totals(part(b) for b in batches if b.num_rows):
+        yield pa.RecordBatch.from_arrays([pa.array(rows), _lists(sums)], ["row", "more"])
 
 
 def _repeats(texts: Texts) -> np.ndarray:
@@ -183,7 +230,7 @@ class WordVectors:
         scratch = Scratch(docs.sparkSession, "quality")
         stored = scratch.write(word_vectors(docs))
         keys, vectors = most_frequent(stored, "vector", TABLE_ROWS)
-        table = vectors.combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS).astype(np.int8)
+        table = np.frombuffer(b"".join(vectors.to_pylist()), np.int8).reshape(-1, DIMENSIONS)
         return cls(stored, docs.sparkSession.sparkContext.broadcast((keys, table)), scratch)
 
     def features(self, docs: DataFrame) -> DataFrame:
@@ -215,9 +262,7 @@ class WordVectors:
         schema = "row long, doc_id long, size long, sums array<long>, repeats array<double>, rare array<long>"
         found = self.scratch.write(docs.select("doc_id", "text").mapInArrow(pool, schema))
         joined = found.select("row", F.explode("rare").alias("key")).join(self.stored, "key")
-        is_form = F.col("key").bitwiseAND(F.lit(1))
-        sums = [F.sum(F.when(is_form == kind, F.col("vector")[i]).otherwise(0)) for kind in (0, 1) for i in range(DIMENSIONS)]
-        rare = joined.groupBy("row").agg(F.array(*sums).alias("more"))
+        rare = joined.repartition("row").sortWithinPartitions("row").mapInArrow(_rare_sums, "row long, more array<long>")
         total = F.when(F.col("more").isNull(), F.col("sums")).otherwise(F.zip_with("sums", "more", lambda a, b: a + b))
         means = F.transform(total, lambda x: x / (_LENGTH * F.col("size")))
         return found.drop("rare").join(rare, "row", "left").select("doc_id", F.concat(means, "repeats").alias("features"))
