@@ -26,7 +26,7 @@ from riskloom.llm.lookup import Lookup, most_frequent
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.words import Texts, pieces
 
-DEPTH = 7
+DEPTH = 5
 #: Entries of a broadcast lookup table at most.
 TABLE_ROWS = 1 << 20
 #: Counts that a task holds before it hands them on.
