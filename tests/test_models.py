@@ -125,3 +125,21 @@ def test_a_fit_leaves_the_callers_settings_alone(spark, monkeypatch):
     params = boosting.BoostingParams(n_rounds=2, max_depth=2)
     boosting.fit_boosting(df, ["a"], "y", F.col("split") == "train", F.lit(1.0), "id", params)
     assert seen == [before, before]
+
+
+def test_rows_travel_in_blocks_and_count_once_each(spark):
+    rows = [(i, i % 4 > 0, float(i % 2), 2.0, None if i % 5 == 0 else float(i % 7), float(i % 3)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "key long, train boolean, y double, weight double, a double, b double").coalesce(2)
+    stored = boosting._binned(df, ["a", "b"], {"a": [1.0, 3.0], "b": [0.0]})
+    batches = stored.toArrow().to_batches()
+    assert sum(batch.num_rows for batch in batches) <= 2
+    level = boosting._Level(32, [], boosting._BinWalk(boosting.Tree()), [0], [0, 1], np.array([2, 1]), True, 1, 42, 1.0)
+    total = sum(level(batch) for batch in batches)
+    gradients, hessians = (level.histograms(total)[0][i] for i in (0, 1))
+    want = np.zeros((2, 2, 33))
+    for _, train, y, weight, a, b in rows:
+        if train:
+            for f, at in enumerate((32 if a is None else (a > 1) + (a > 3), int(b > 0))):
+                want[:, f, at] += weight * (0.5 - y), weight * 0.25
+    assert np.allclose([gradients, hessians], want)
+    assert total[1] == 750 and total[3] == 500 and total[0] == pytest.approx(750 * np.log(2))
