@@ -143,3 +143,19 @@ def test_rows_travel_in_blocks_and_count_once_each(spark):
                 want[:, f, at] += weight * (0.5 - y), weight * 0.25
     assert np.allclose([gradients, hessians], want)
     assert total[1] == 750 and total[3] == 500 and total[0] == pytest.approx(750 * np.log(2))
+
+
+def test_every_core_gets_its_share_of_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 10)
+    passes, summed = [], boosting.summed_blocks
+
+    def watched(state, level, size):
+        passes.append(state.map(lambda block: block["n"][0].as_py()).glom().map(sum).collect())
+        return summed(state, level, size)
+
+    monkeypatch.setattr(boosting, "summed_blocks", watched)
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(str(i), float(i % 9), i % 2, "train") for i in range(100 * cores)]
+    df = spark.createDataFrame(rows, "id string, a double, y int, split string").coalesce(1)
+    boosting.fit_boosting(df, ["a"], "y", F.col("split") == "train", F.lit(1.0), "id", boosting.BoostingParams(n_rounds=1, max_depth=1))
+    assert passes[0] == [100] * cores
