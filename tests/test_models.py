@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.curves import early_stopping
-from riskloom.operators.models import boosting, linear
+from riskloom.operators.models import boosting, forest, linear
 
 
 def test_lda_one_feature_closed_form(spark):
@@ -159,3 +159,11 @@ def test_every_core_gets_its_share_of_the_blocks(spark, monkeypatch):
     df = spark.createDataFrame(rows, "id string, a double, y int, split string").coalesce(1)
     boosting.fit_boosting(df, ["a"], "y", F.col("split") == "train", F.lit(1.0), "id", boosting.BoostingParams(n_rounds=1, max_depth=1))
     assert passes[0] == [100] * cores
+
+
+def test_forest_tasks_read_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(forest, "TASK_ROWS", 100)
+    rows = spark.range(5000).selectExpr("id", "id % 7 AS a").coalesce(1)
+    shares = [forest.in_even_shares(rows).rdd.map(tuple).glom().collect() for _ in range(2)]
+    assert max(map(len, shares[0])) < 200 and shares[0] == shares[1]
+    assert sorted(row for share in shares[0] for row in share) == [(i, i % 7) for i in range(5000)]
