@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import quantiles
 from riskloom.operators.models import linear
 from riskloom.operators.models.tuning import cross_validate
 from riskloom.operators.monthly import monthly_performance
@@ -38,6 +39,13 @@ def test_quantiles_are_values_near_their_rank(spark):
             assert low - 0.001 * len(values) - 1 <= rank <= high + 0.001 * len(values)
 
 
+def test_quantiles_count_small_batches_together():
+    frames = [pd.DataFrame({"c0": np.arange(i, i + 100.0)}) for i in range(0, 300_000, 100)]
+    chunks = list(quantiles._chunks(iter(frames)))
+    assert len(chunks) <= 3
+    assert np.array_equal(np.concatenate([c["c0"] for c in chunks]), np.arange(300_000.0))
+
+
 def made_up_loans(spark, n: int = 600):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(n, 3)) * [1, 5, 0.1] + [0, 9, 2]
